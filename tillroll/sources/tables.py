@@ -22,6 +22,7 @@ COMMIT_LOG = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("files", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -93,15 +94,28 @@ class VersionedTable:
             return None
         return self.store.spark.read.parquet(self.version_path(version))
 
-    def write(self, df: DataFrame, note: str = "", version: int | None = None) -> DataFrame:
-        """Write `df` as a new version (or rewrite `version`), then commit it and return its scan."""
+    def committed_files(self) -> set[str]:
+        """Names of every input file recorded by a committed version (the folded-file ledger)."""
+        log = self._log()
+        if log is None:
+            return set()
+        return {r["f"] for r in log.select(F.explode("files").alias("f")).distinct().collect()}
+
+    def write(
+        self, df: DataFrame, note: str = "", files: list[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Write `df` as a new version (or rewrite `version`), then commit it and return its scan.
+
+        `files` names the input files this version has taken in; the commit
+        log keeps them, so a later fold can skip what is already folded.
+        """
         if version is None:
             latest = self.latest_version()
             version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
         spark = self.store.spark
-        commit = spark.createDataFrame([(version, note)], "version long, note string").select(
-            "version", F.current_timestamp().alias("committed_at"), "note"
-        )
+        commit = spark.createDataFrame(
+            [(version, note, sorted(files or []))], "version long, note string, files array<string>"
+        ).select("version", F.current_timestamp().alias("committed_at"), "note", "files")
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return spark.read.parquet(self.version_path(version))
