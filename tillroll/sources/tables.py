@@ -77,10 +77,13 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def latest_version(self) -> int | None:
+    def latest_version(self, at_most: int | None = None) -> int | None:
+        """The greatest committed version (not above `at_most` when given); None when there is none."""
         log = self._log()
         if log is None:
             return None
+        if at_most is not None:
+            log = log.where(F.col("version") <= at_most)
         row = log.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
