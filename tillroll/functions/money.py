@@ -1,10 +1,11 @@
 """Exact money arithmetic.
 
-Prices carry at most two decimals, so every line revenue is a whole number of
-cents. Sums are kept as decimals (never as doubles, whose sums depend on the
-order in which partitions are merged) and means are rounded half away from
-zero from the exact ratio, using an exact remainder on the cent totals. Only
-the final value is turned back into a double.
+Line revenues are summed as exact decimals (8 decimal places), never as
+doubles, whose sums depend on the order in which partitions are merged.
+A sum is rounded half away from zero to cents once, at the end; a mean is
+rounded from the exact ratio of sum to count, using an exact decimal
+remainder, so no intermediate rounding can move a value across a half cent.
+Only the final value is turned back into a double.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(18,2)"
-CENTS_TYPE = "decimal(38,0)"
+PRICE_TYPE = "decimal(24,8)"
+QUANTITY_TYPE = "decimal(12,0)"
 
 
 def exact_price(price: Column) -> Column:
-    """A two-decimal price as an exact decimal."""
+    """A price as an exact decimal (the double's shortest decimal form, to 8 places)."""
     return price.cast(PRICE_TYPE)
 
 
@@ -26,35 +27,34 @@ def line_revenue(quantity: Column, price: Column) -> Column:
     return quantity * price
 
 
-def line_cents(quantity: Column, price: Column) -> Column:
-    """Revenue of one line in whole cents, as an exact decimal."""
-    return (quantity.cast("decimal(20,0)") * (exact_price(price) * 100)).cast(CENTS_TYPE)
+def line_amount(quantity: Column, price: Column) -> Column:
+    """Revenue of one line as an exact decimal number of dollars."""
+    return quantity.cast(QUANTITY_TYPE) * exact_price(price)
 
 
-def price_cents(price: Column) -> Column:
-    """A price in whole cents, as an exact decimal."""
-    return (exact_price(price) * 100).cast(CENTS_TYPE)
+def to_double(amount: Column) -> Column:
+    """An exact decimal amount as the nearest double."""
+    return amount.cast("double")
 
 
-def cents_to_dollars(cents: Column) -> Column:
-    """Whole cents to the nearest double dollar value."""
-    return (cents.cast(CENTS_TYPE) / F.lit(100)).cast("double")
+def rounded_ratio(amount: Column, count: Column) -> Column:
+    """amount / count in dollars, rounded half away from zero to cents; null for a null or zero count.
 
-
-def rounded_ratio(cents: Column, count: Column) -> Column:
-    """cents / count as dollars, rounded half away from zero to whole cents.
-
-    Null when either side is null or the count is zero. The quotient is built
-    from an exact decimal remainder, so no intermediate rounding can move a
-    value across a half cent, however large the totals grow.
+    The whole number of cents is the truncated quotient plus one when twice
+    the exact remainder reaches the divisor.
     """
-    numerator = cents.cast(CENTS_TYPE)
+    cents = F.abs(amount * 100)
     divisor = F.when(count != 0, count.cast("decimal(20,0)"))
-    magnitude = F.abs(numerator)
-    remainder = magnitude % divisor
-    whole = ((magnitude - remainder) / divisor).cast(CENTS_TYPE)
-    bump = F.when(remainder * 2 >= divisor, F.lit(1)).otherwise(F.lit(0)).cast(CENTS_TYPE)
-    return cents_to_dollars(F.signum(numerator).cast(CENTS_TYPE) * (whole + bump))
+    remainder = cents % divisor
+    whole = (cents - remainder) / divisor
+    bump = F.when(remainder * 2 >= divisor, F.lit(1)).otherwise(F.lit(0))
+    signed = F.signum(amount) * (whole + bump)
+    return (signed.cast("decimal(38,0)") / 100).cast("double")
+
+
+def rounded_amount(amount: Column) -> Column:
+    """An exact amount rounded half away from zero to cents, as a double."""
+    return rounded_ratio(amount, F.lit(1))
 
 
 def round_half_up(value: Column, digits: int) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import cents_to_dollars, line_cents
+from tillroll.functions import line_amount, rounded_amount, to_double
 
 OVERVIEW_LG_K = 16
 CATEGORY_LG_K = 14
@@ -32,7 +32,7 @@ def approx_overview_kpis(items: DataFrame, lg_k: int = OVERVIEW_LG_K) -> DataFra
     return items.agg(
         approx_distinct("user_id", lg_k).alias("total_customers"),
         approx_distinct("cart_id", lg_k).alias("total_orders"),
-        cents_to_dollars(F.sum(line_cents(F.col("quantity"), F.col("unit_price")))).alias("total_revenue"),
+        to_double(F.sum(line_amount(F.col("quantity"), F.col("unit_price")))).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_items_sold"),
     )
 
@@ -49,9 +49,9 @@ def cart_values(items: DataFrame) -> DataFrame:
     """Exact value of every cart with at least one priced line."""
     return (
         items.groupBy("cart_id")
-        .agg(F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("_cents"))
-        .where(F.col("_cents").isNotNull())
-        .select("cart_id", cents_to_dollars(F.col("_cents")).alias("cart_value"))
+        .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("_value"))
+        .where(F.col("_value").isNotNull())
+        .select("cart_id", to_double(F.col("_value")).alias("cart_value"))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import cents_to_dollars, full_name, line_cents, line_revenue, price_cents, rounded_ratio
+from tillroll.functions import exact_price, full_name, line_amount, line_revenue, rounded_amount, rounded_ratio
 
 ORDER_ITEM_COLUMNS = (
     "cart_id",
@@ -98,28 +98,28 @@ def order_items(stg_carts: DataFrame, stg_products: DataFrame) -> DataFrame:
     )
 
 
-def _cents(items: DataFrame) -> DataFrame:
-    return items.withColumn("_cents", line_cents(F.col("quantity"), F.col("unit_price")))
+def _amounts(items: DataFrame) -> DataFrame:
+    return items.withColumn("_amount", line_amount(F.col("quantity"), F.col("unit_price")))
 
 
-def user_totals(items: DataFrame, keep_cents: bool = False) -> DataFrame:
+def user_totals(items: DataFrame, keep_spend: bool = False) -> DataFrame:
     """Per buyer: distinct carts, lines, exact spend and mean line spend, categories, first and last date."""
     totals = (
-        _cents(items)
+        _amounts(items)
         .groupBy("user_id")
         .agg(
             F.count_distinct("cart_id").alias("total_orders"),
             F.count(F.lit(1)).alias("total_items_purchased"),
-            F.sum("_cents").alias("_spend_cents"),
-            F.count("_cents").alias("_priced_lines"),
+            F.sum("_amount").alias("_spend"),
+            F.count("_amount").alias("_priced_lines"),
             F.count_distinct("category").alias("unique_categories_bought"),
             F.min("cart_date").alias("first_order_date"),
             F.max("cart_date").alias("last_order_date"),
         )
-        .withColumn("total_spend", cents_to_dollars(F.col("_spend_cents")))
-        .withColumn("avg_item_spend", rounded_ratio(F.col("_spend_cents"), F.col("_priced_lines")))
+        .withColumn("total_spend", rounded_amount(F.col("_spend")))
+        .withColumn("avg_item_spend", rounded_ratio(F.col("_spend"), F.col("_priced_lines")))
     )
-    return totals.select(*USER_TOTAL_COLUMNS, *(["_spend_cents"] if keep_cents else []))
+    return totals.select(*USER_TOTAL_COLUMNS, *(["_spend"] if keep_spend else []))
 
 
 def user_category_units(items: DataFrame) -> DataFrame:
@@ -150,12 +150,12 @@ def user_purchase_summary(items: DataFrame, stg_users: DataFrame) -> DataFrame:
     Unknown buyers stay with a null name; users without lines are absent.
     avg_order_value divides the already rounded spend by the number of carts.
     """
-    totals = user_totals(items, keep_cents=True)
+    totals = user_totals(items, keep_spend=True)
     names = stg_users.select("user_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"))
     return (
         totals.join(favorite_category(items), "user_id", "left")
         .join(names, "user_id", "left")
-        .withColumn("avg_order_value", rounded_ratio(F.col("_spend_cents"), F.col("total_orders")))
+        .withColumn("avg_order_value", rounded_ratio(F.round(F.col("_spend"), 2), F.col("total_orders")))
         .select(*SUMMARY_COLUMNS)
     )
 
@@ -167,16 +167,16 @@ def revenue_by_category(items: DataFrame) -> DataFrame:
     divides the unrounded revenue; it is null when the category has no buyer.
     """
     return (
-        _cents(items)
-        .withColumn("_price_cents", price_cents(F.col("unit_price")))
+        _amounts(items)
+        .withColumn("_price", exact_price(F.col("unit_price")))
         .groupBy("category")
         .agg(
             F.count_distinct("cart_id").alias("total_orders"),
             F.count_distinct("user_id").alias("unique_customers"),
             F.sum("quantity").alias("total_items_sold"),
-            F.sum("_cents").alias("_revenue_cents"),
-            F.sum("_price_cents").alias("_price_cents"),
-            F.count("_price_cents").alias("_priced_lines"),
+            F.sum("_amount").alias("_revenue"),
+            F.sum("_price").alias("_price_sum"),
+            F.count("_price").alias("_priced_lines"),
             F.count_distinct("product_id").alias("unique_products_sold"),
         )
         .select(
@@ -184,9 +184,9 @@ def revenue_by_category(items: DataFrame) -> DataFrame:
             "total_orders",
             "unique_customers",
             "total_items_sold",
-            cents_to_dollars(F.col("_revenue_cents")).alias("total_revenue"),
-            rounded_ratio(F.col("_price_cents"), F.col("_priced_lines")).alias("avg_product_price"),
-            rounded_ratio(F.col("_revenue_cents"), F.col("unique_customers")).alias("revenue_per_customer"),
+            rounded_amount(F.col("_revenue")).alias("total_revenue"),
+            rounded_ratio(F.col("_price_sum"), F.col("_priced_lines")).alias("avg_product_price"),
+            rounded_ratio(F.col("_revenue"), F.col("unique_customers")).alias("revenue_per_customer"),
             "unique_products_sold",
         )
     )
@@ -201,16 +201,16 @@ def city_revenue(items: DataFrame, stg_users: DataFrame) -> DataFrame:
     """Revenue, buyers and carts per buyer city; unknown buyers and missing cities share the null city."""
     cities = stg_users.where(F.col("user_id").isNotNull()).select("user_id", "city")
     return (
-        _cents(items)
+        _amounts(items)
         .join(cities, "user_id", "left")
         .groupBy("city")
         .agg(
             F.count_distinct("user_id").alias("unique_customers"),
             F.count_distinct("cart_id").alias("total_orders"),
-            F.sum("_cents").alias("_revenue_cents"),
+            F.sum("_amount").alias("_revenue"),
         )
         .select(
-            "city", "unique_customers", "total_orders", cents_to_dollars(F.col("_revenue_cents")).alias("total_revenue")
+            "city", "unique_customers", "total_orders", rounded_amount(F.col("_revenue")).alias("total_revenue")
         )
     )
 
@@ -218,20 +218,20 @@ def city_revenue(items: DataFrame, stg_users: DataFrame) -> DataFrame:
 def monthly_category_revenue(items: DataFrame) -> DataFrame:
     """Carts, units and exact revenue per calendar month of the cart date and category."""
     return (
-        _cents(items)
+        _amounts(items)
         .withColumn("month", F.trunc("cart_date", "month"))
         .groupBy("month", "category")
         .agg(
             F.count_distinct("cart_id").alias("total_orders"),
             F.sum("quantity").alias("total_items_sold"),
-            F.sum("_cents").alias("_revenue_cents"),
+            F.sum("_amount").alias("_revenue"),
         )
         .select(
             "month",
             "category",
             "total_orders",
             "total_items_sold",
-            cents_to_dollars(F.col("_revenue_cents")).alias("total_revenue"),
+            rounded_amount(F.col("_revenue")).alias("total_revenue"),
         )
     )
 
@@ -239,14 +239,14 @@ def monthly_category_revenue(items: DataFrame) -> DataFrame:
 def product_sales(items: DataFrame) -> DataFrame:
     """Per product: name and category, distinct carts, units and exact revenue."""
     return (
-        _cents(items)
+        _amounts(items)
         .groupBy("product_id")
         .agg(
             F.first("product_name").alias("product_name"),
             F.first("category").alias("category"),
             F.count_distinct("cart_id").alias("total_orders"),
             F.sum("quantity").alias("units"),
-            F.sum("_cents").alias("_revenue_cents"),
+            F.sum("_amount").alias("_revenue"),
         )
         .select(
             "product_id",
@@ -254,6 +254,6 @@ def product_sales(items: DataFrame) -> DataFrame:
             "category",
             "total_orders",
             "units",
-            cents_to_dollars(F.col("_revenue_cents")).alias("revenue"),
+            rounded_amount(F.col("_revenue")).alias("revenue"),
         )
     )

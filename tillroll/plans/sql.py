@@ -4,26 +4,41 @@ Each constant is a standalone query over the raw tables registered as views
 under their own names (raw_products, raw_users, raw_carts, landed_files),
 written for DuckDB. They restate the table definitions independently of the
 DataFrame code, as a cross-check of its results: same grain, same tie
-breaks, money summed as whole cents and rounded half away from zero.
+breaks, money summed exactly and rounded half away from zero to cents.
 """
 
 from __future__ import annotations
 
 
-def ratio_sql(cents: str, count: str) -> str:
-    """cents / count in dollars, rounded half away from zero to whole cents; null for a zero count."""
+def ratio_sql(units: str, count: str) -> str:
+    """units / count in dollars, rounded half away from zero to whole cents; null for a zero count.
+
+    `units` are exact integer amounts in 1e-8 dollars (see LINE_UNITS).
+    """
+    divisor = f"(CAST({count} AS HUGEINT) * 1000000)"
     return (
-        f"CASE WHEN ({count}) = 0 OR ({cents}) IS NULL THEN NULL ELSE "
-        f"CAST(sign({cents}) * ((abs({cents}) * 2 + ({count})) // (2 * ({count}))) AS DOUBLE) / 100 END"
+        f"CASE WHEN ({count}) = 0 OR ({units}) IS NULL THEN NULL ELSE "
+        f"CAST(sign({units}) * ((abs({units}) * 2 + {divisor}) // (2 * {divisor})) AS DOUBLE) / 100 END"
     )
 
 
-def dollars_sql(cents: str) -> str:
-    return f"CAST({cents} AS DOUBLE) / 100"
+def rounded_sql(units: str) -> str:
+    """An exact amount in 1e-8 dollars rounded half away from zero to cents, as dollars."""
+    return ratio_sql(units, "1")
+
+
+def rounded_units_sql(units: str) -> str:
+    """An exact amount rounded half away from zero to cents, still in 1e-8 dollars."""
+    return f"(sign({units}) * ((abs({units}) * 2 + 1000000) // 2000000) * 1000000)"
+
+
+def unrounded_sql(units: str) -> str:
+    return f"CAST({units} AS DOUBLE) / 100000000"
 
 
-LINE_CENTS = "CAST(quantity AS HUGEINT) * CAST(round(unit_price * 100) AS HUGEINT)"
-PRICE_CENTS = "CAST(round(unit_price * 100) AS HUGEINT)"
+# Exact line revenue and unit price as integers in 1e-8 dollars.
+LINE_UNITS = "CAST(quantity AS HUGEINT) * CAST(round(unit_price * 100000000) AS HUGEINT)"
+PRICE_UNITS = "CAST(round(unit_price * 100000000) AS HUGEINT)"
 
 STG_PRODUCTS_CTE = """
 stg_products AS (
@@ -91,8 +106,8 @@ user_totals AS (
     SELECT user_id,
            count(DISTINCT cart_id) AS total_orders,
            count(*) AS total_items_purchased,
-           sum({LINE_CENTS}) AS spend_cents,
-           count({LINE_CENTS}) AS priced_lines,
+           sum({LINE_UNITS}) AS spend_units,
+           count({LINE_UNITS}) AS priced_lines,
            count(DISTINCT category) AS unique_categories_bought,
            min(cart_date) AS first_order_date,
            max(cart_date) AS last_order_date
@@ -120,9 +135,9 @@ user_purchase_summary AS (
     SELECT t.user_id,
            u.first_name || ' ' || u.last_name AS full_name,
            t.total_orders, t.total_items_purchased,
-           {dollars_sql('t.spend_cents')} AS total_spend,
-           {ratio_sql('t.spend_cents', 't.priced_lines')} AS avg_item_spend,
-           {ratio_sql('t.spend_cents', 't.total_orders')} AS avg_order_value,
+           {rounded_sql('t.spend_units')} AS total_spend,
+           {ratio_sql('t.spend_units', 't.priced_lines')} AS avg_item_spend,
+           {ratio_sql(rounded_units_sql('t.spend_units'), 't.total_orders')} AS avg_order_value,
            t.unique_categories_bought, f.favorite_category, t.first_order_date, t.last_order_date
     FROM user_totals t
     LEFT JOIN favorite_category f ON t.user_id = f.user_id
@@ -134,9 +149,9 @@ revenue_by_category AS (
            count(DISTINCT cart_id) AS total_orders,
            count(DISTINCT user_id) AS unique_customers,
            CAST(sum(quantity) AS BIGINT) AS total_items_sold,
-           {dollars_sql(f'sum({LINE_CENTS})')} AS total_revenue,
-           {ratio_sql(f'sum({PRICE_CENTS})', 'count(unit_price)')} AS avg_product_price,
-           {ratio_sql(f'sum({LINE_CENTS})', 'count(DISTINCT user_id)')} AS revenue_per_customer,
+           {rounded_sql(f'sum({LINE_UNITS})')} AS total_revenue,
+           {ratio_sql(f'sum({PRICE_UNITS})', 'count(unit_price)')} AS avg_product_price,
+           {ratio_sql(f'sum({LINE_UNITS})', 'count(DISTINCT user_id)')} AS revenue_per_customer,
            count(DISTINCT product_id) AS unique_products_sold
     FROM order_items GROUP BY category)"""
 

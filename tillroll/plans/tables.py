@@ -176,8 +176,8 @@ ORDER_ITEMS_SQL = sql.with_ctes(*sql.ITEMS, select="SELECT * FROM order_items")
 USER_TOTALS_SQL = sql.with_ctes(
     *sql.ITEMS,
     sql.USER_TOTALS_CTE,
-    select=f"""SELECT user_id, total_orders, total_items_purchased, {sql.dollars_sql('spend_cents')} AS total_spend,
-       {sql.ratio_sql('spend_cents', 'priced_lines')} AS avg_item_spend, unique_categories_bought,
+    select=f"""SELECT user_id, total_orders, total_items_purchased, {sql.rounded_sql('spend_units')} AS total_spend,
+       {sql.ratio_sql('spend_units', 'priced_lines')} AS avg_item_spend, unique_categories_bought,
        first_order_date, last_order_date FROM user_totals""",
 )
 USER_CATEGORY_UNITS_SQL = sql.with_ctes(
@@ -193,7 +193,7 @@ CITY_REVENUE_SQL = sql.with_ctes(
     *sql.ITEMS,
     sql.STG_USERS_CTE,
     select=f"""SELECT u.city, count(DISTINCT o.user_id) AS unique_customers, count(DISTINCT o.cart_id) AS total_orders,
-       {sql.dollars_sql(f'sum({sql.LINE_CENTS})')} AS total_revenue
+       {sql.rounded_sql(f'sum({sql.LINE_UNITS})')} AS total_revenue
 FROM order_items o LEFT JOIN stg_users u ON o.user_id = u.user_id
 GROUP BY u.city""",
 )
@@ -201,6 +201,6 @@ MONTHLY_CATEGORY_REVENUE_SQL = sql.with_ctes(
     *sql.ITEMS,
     select=f"""SELECT CAST(date_trunc('month', cart_date) AS DATE) AS month, category,
        count(DISTINCT cart_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_items_sold,
-       {sql.dollars_sql(f'sum({sql.LINE_CENTS})')} AS total_revenue
+       {sql.rounded_sql(f'sum({sql.LINE_UNITS})')} AS total_revenue
 FROM order_items GROUP BY 1, 2""",
 )
