@@ -11,9 +11,32 @@ def raw_table_path(folder: str, entity: str) -> str:
     return f"{folder.rstrip('/')}/raw_{entity}.parquet"
 
 
-def read_raw(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """All records of one feed (products, users or carts) with the declared record schema."""
-    return spark.read.schema(RAW_TABLES[entity]).parquet(raw_table_path(folder, entity))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files split into fewer tasks than the cluster runs.
+
+    A Parquet file splits only at row-group boundaries, so a large table
+    written as one row group scans in a single task and everything fused
+    after the scan (flattening, map-side aggregation) runs there too. Large
+    tables made of many files already scan in at least that many tasks and
+    are left alone: the extra shuffle is only paid when it buys parallelism.
+    """
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            return df.repartition(parallelism)
+    except Exception:  # a session without an RDD view (Spark Connect): keep the scan as it is
+        return df
+    return df
+
+
+def read_raw(spark: SparkSession, folder: str, entity: str, parallel: bool = True) -> DataFrame:
+    """All records of one feed (products, users or carts) with the declared record schema.
+
+    Cart records, the largest feed, are spread over all cores when the files
+    alone would give fewer scan tasks (see `spread`).
+    """
+    df = spark.read.schema(RAW_TABLES[entity]).parquet(raw_table_path(folder, entity))
+    return spread(df) if parallel and entity == "carts" else df
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
