@@ -198,20 +198,23 @@ def user_features(summary: DataFrame, stg_users: DataFrame) -> DataFrame:
 
 
 def city_revenue(items: DataFrame, stg_users: DataFrame) -> DataFrame:
-    """Revenue, buyers and carts per buyer city; unknown buyers and missing cities share the null city."""
+    """Revenue, buyers and carts per buyer city; unknown buyers and missing cities share the null city.
+
+    Lines are first folded to one row per (buyer, cart) with its exact
+    revenue, so the join with users moves carts rather than lines, and a
+    buyer owning a tenth of all lines reaches it as one row per cart.
+    """
     cities = stg_users.where(F.col("user_id").isNotNull()).select("user_id", "city")
+    per_cart = _amounts(items).groupBy("user_id", "cart_id").agg(F.sum("_amount").alias("_amount"))
     return (
-        _amounts(items)
-        .join(cities, "user_id", "left")
+        per_cart.join(cities, "user_id", "left")
         .groupBy("city")
         .agg(
             F.count_distinct("user_id").alias("unique_customers"),
             F.count_distinct("cart_id").alias("total_orders"),
             F.sum("_amount").alias("_revenue"),
         )
-        .select(
-            "city", "unique_customers", "total_orders", rounded_amount(F.col("_revenue")).alias("total_revenue")
-        )
+        .select("city", "unique_customers", "total_orders", rounded_amount(F.col("_revenue")).alias("total_revenue"))
     )
 
 

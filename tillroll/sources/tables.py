@@ -117,8 +117,12 @@ class VersionedTable:
             version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
         spark = self.store.spark
-        commit = spark.createDataFrame(
-            [(version, note, sorted(files or []))], "version long, note string, files array<string>"
-        ).select("version", F.current_timestamp().alias("committed_at"), "note", "files")
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        names = F.array(*[F.lit(name) for name in sorted(files or [])]).cast("array<string>")
+        commit = spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(note).alias("note"),
+            names.alias("files"),
+        )
+        commit.write.mode("append").parquet(self.log_path)
         return spark.read.parquet(self.version_path(version))
