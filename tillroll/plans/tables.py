@@ -9,8 +9,6 @@ twice, and a job that is stopped half-way can simply be run again.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts, staging
@@ -34,11 +32,17 @@ BUILD_ORDER = tuple(LAYER_OF)
 class Tables:
     """The seven tables of a full refresh, as lazy DataFrames over the raw feeds in `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str, raw: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        raw: dict[str, DataFrame] | None = None,
+        stored: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self._raw = dict(raw or {})
-        self._stored: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = dict(stored or {})
 
     def raw(self, entity: str) -> DataFrame:
         if entity not in self._raw:
@@ -81,6 +85,10 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Build later tables from `df` (a stored copy) instead of from its definition."""
+        self._stored[name] = df
+
     def replace(self, store: TableStore, name: str) -> DataFrame:
         """Replace one stored table with its current definition; later reads use the stored copy."""
         self._stored[name] = store.replace(self.table(name), LAYER_OF[name], name)
@@ -93,7 +101,7 @@ class Tables:
                 self.replace(store, name)
         return {name: self.table(name) for name in BUILD_ORDER}
 
-    @cached_property
+    @property
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in BUILD_ORDER}
 
