@@ -70,49 +70,66 @@ def latest_per_key(
     )
 
 
+# Staged column <- (path in the feed record, type). A null parent struct gives nulls.
+PRODUCT_FIELDS = {
+    "product_id": ("id", "bigint"),
+    "title": ("title", "string"),
+    "price": ("price", "double"),
+    "category": ("category", "string"),
+    "description": ("description", "string"),
+    "image_url": ("image", "string"),
+    "rating": ("rating.rate", "double"),
+    "rating_count": ("rating.count", "bigint"),
+}
+USER_FIELDS = {
+    "user_id": ("id", "bigint"),
+    "email": ("email", "string"),
+    "username": ("username", "string"),
+    "first_name": ("name.firstname", "string"),
+    "last_name": ("name.lastname", "string"),
+    "phone": ("phone", "string"),
+    "city": ("address.city", "string"),
+    "street": ("address.street", "string"),
+    "street_number": ("address.number", "bigint"),
+    "zipcode": ("address.zipcode", "string"),
+    "geo_lat": ("address.geolocation.lat", "string"),
+    "geo_long": ("address.geolocation.long", "string"),
+}
+
+
+def extract_fields(df: DataFrame, fields: dict[str, tuple[str, str]], keep: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Nested paths pulled into typed, renamed columns, after the columns in `keep`."""
+    return df.select(*keep, *[F.col(path).cast(kind).alias(name) for name, (path, kind) in fields.items()])
+
+
+def flatten_items(df: DataFrame, array_column: str, keep: Sequence[str]) -> DataFrame:
+    """One row per element of `array_column` (a struct's fields become columns), parent columns repeated.
+
+    Rows whose array is null or empty give no rows.
+    """
+    return df.select(*keep, F.inline(array_column))
+
+
 def product_rows(raw_products: DataFrame) -> DataFrame:
     """Typed product columns from raw records, still one row per record, with source_file."""
-    return raw_products.select(
-        "source_file",
-        F.col("id").alias("product_id"),
-        "title",
-        "price",
-        "category",
-        "description",
-        F.col("image").alias("image_url"),
-        F.col("rating.rate").alias("rating"),
-        F.col("rating.count").alias("rating_count"),
-    )
+    return extract_fields(raw_products, PRODUCT_FIELDS)
 
 
 def user_rows(raw_users: DataFrame) -> DataFrame:
     """Typed user columns from nested name and address, one row per record, with source_file."""
-    return raw_users.select(
-        "source_file",
-        F.col("id").alias("user_id"),
-        "email",
-        "username",
-        F.col("name.firstname").alias("first_name"),
-        F.col("name.lastname").alias("last_name"),
-        "phone",
-        F.col("address.city").alias("city"),
-        F.col("address.street").alias("street"),
-        F.col("address.number").alias("street_number"),
-        F.col("address.zipcode").alias("zipcode"),
-        F.col("address.geolocation.lat").alias("geo_lat"),
-        F.col("address.geolocation.long").alias("geo_long"),
-    )
+    return extract_fields(raw_users, USER_FIELDS)
 
 
 def flatten_cart_lines(raw_carts: DataFrame) -> DataFrame:
     """One row per element of every cart's products, repeats included; empty or null carts give none."""
-    lines = raw_carts.select(
+    parents = raw_carts.select(
         "source_file",
         F.col("id").alias("cart_id"),
         F.col("userId").alias("user_id"),
         cart_date(F.col("date")).alias("cart_date"),
-        F.inline("products"),
+        "products",
     )
+    lines = flatten_items(parents, "products", ["source_file", "cart_id", "user_id", "cart_date"])
     return lines.select(
         "source_file",
         "cart_id",
