@@ -3,6 +3,7 @@
     spark-submit tillroll/cli.py daily_refresh s3a://bucket/raw-tables
     python -m tillroll category_report /data/raw --show 20
     python -m tillroll volume_anomalies /data/raw --output /data/reports/volume
+    python -m tillroll daily_refresh_from /data/landing/raw --layout snapshots
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tillroll.plans import approx, history, incremental, landing, ml, monitoring, quality, reports, tables
+from tillroll.sources.raw import LAYOUTS
 
 MODULES = (tables, quality, reports, monitoring, landing, approx, incremental, ml, history)
 
@@ -40,9 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", help="folder holding raw_products, raw_users, raw_carts and landed_files")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of printing it")
+    parser.add_argument(
+        "--layout", choices=LAYOUTS, help="layout of the feeds, for jobs that read more than the record tables"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    job = available[args.job]
+    options = {"layout": args.layout} if args.layout and "layout" in inspect.signature(job).parameters else {}
+    result = job(spark, args.folder, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     elif args.show:

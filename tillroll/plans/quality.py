@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import quality
 from tillroll.plans import sql
 from tillroll.plans.tables import Tables
+from tillroll.sources.raw import read_feeds
 from tillroll.sources.tables import TableStore
 
 
@@ -52,6 +53,11 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return daily_refresh_tables(Tables(spark, folder), TableStore.of(spark))
 
 
+def daily_refresh_from(spark: SparkSession, folder: str, layout: str = "snapshots") -> DataFrame:
+    """The full refresh over feeds in another layout: the feed's array files or the JSON Lines landing."""
+    return daily_refresh_tables(Tables(spark, folder, raw=read_feeds(spark, folder, layout)), TableStore.of(spark))
+
+
 def _not_null_sql(table: str, column: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, 'not_null' AS check_name, '{column}' AS column_name, "

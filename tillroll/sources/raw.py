@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import LANDED_FILES, RAW_TABLES
 
+LAYOUTS = ("tables", "snapshots", "jsonl")
+
 
 def raw_table_path(folder: str, entity: str) -> str:
     return f"{folder.rstrip('/')}/raw_{entity}.parquet"
@@ -47,3 +49,27 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three raw feeds, keyed by entity."""
     return {entity: read_raw(spark, folder, entity) for entity in RAW_TABLES}
+
+
+def read_feeds(spark: SparkSession, location: str, layout: str = "tables") -> dict[str, DataFrame]:
+    """The three feeds from any supported layout, as raw record tables keyed by entity.
+
+    * ``tables``: Parquet record tables ``raw_<entity>.parquet`` in `location`;
+    * ``snapshots``: the feed's own files, ``<location>/<entity>/<entity>_<stamp>.json``, one JSON
+      array each (only ``*.json`` names, compared case-sensitively);
+    * ``jsonl``: the JSON Lines landing ``<location>/entity=<e>/source_file=<name>/``.
+    """
+    from tillroll.sources import landing
+
+    if layout == "tables":
+        return read_all_raw(spark, location)
+    if layout == "snapshots":
+        feeds = {}
+        for entity in RAW_TABLES:
+            files = f"{location.rstrip('/')}/{entity}"
+            df = landing.read_array_snapshots(spark, files, entity, name_filter="*.json")
+            feeds[entity] = spread(df) if entity == "carts" else df
+        return feeds
+    if layout == "jsonl":
+        return {entity: landing.read_jsonl(spark, location, entity) for entity in RAW_TABLES}
+    raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
