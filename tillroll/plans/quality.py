@@ -16,19 +16,30 @@ from tillroll.sources.raw import read_feeds
 from tillroll.sources.tables import TableStore
 
 
+# Tables that several checks read: computed once per check job.
+CHECKED_INPUTS = ("stg_products", "stg_users", "stg_carts", "order_items", "user_purchase_summary")
+
+
+def _checked(spark: SparkSession, folder: str, check, name: str) -> DataFrame:
+    """Run `check` over the seven tables, keeping shared inputs in memory, and store its report."""
+    tables = Tables(spark, folder)
+    with tables.persisted(*CHECKED_INPUTS):
+        return TableStore.of(spark).replace(check(tables.all), "quality", name)
+
+
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty data checks over the seven tables, one row per check."""
-    return quality.run_checks(Tables(spark, folder).all)
+    """The twenty data checks over the seven tables, one row per check (stored as quality.check_report)."""
+    return _checked(spark, folder, quality.run_checks, "check_report")
 
 
 def null_key_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Null rows in each of the fourteen columns that must never be null."""
-    return quality.null_counts(Tables(spark, folder).all)
+    return _checked(spark, folder, quality.null_counts, "null_key_report")
 
 
 def duplicate_key_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Key values occurring more than once in the five tables with a unique key."""
-    return quality.duplicate_keys(Tables(spark, folder).all)
+    return _checked(spark, folder, quality.duplicate_keys, "duplicate_key_report")
 
 
 def carts_with_many_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,10 @@ twice, and a job that is stopped half-way can simply be run again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts, staging
@@ -89,6 +93,28 @@ class Tables:
         """Build later tables from `df` (a stored copy) instead of from its definition."""
         self._stored[name] = df
 
+    @contextmanager
+    def persisted(self, *names: str) -> Iterator["Tables"]:
+        """Keep the named tables in executor memory (spilling to disk) while several plans read them.
+
+        A table read by many checks or marts of one job is then computed once
+        instead of once per reader; a lost executor's blocks are recomputed
+        from lineage. The blocks are released when the block ends, so only
+        use results that were written or collected inside it.
+        """
+        held = []
+        for name in names:
+            if name not in self._stored:
+                df = self.table(name).persist(StorageLevel.MEMORY_AND_DISK)
+                self._stored[name] = df
+                held.append((name, df))
+        try:
+            yield self
+        finally:
+            for name, df in held:
+                df.unpersist()
+                del self._stored[name]
+
     def replace(self, store: TableStore, name: str) -> DataFrame:
         """Replace one stored table with its current definition; later reads use the stored copy."""
         self._stored[name] = store.replace(self.table(name), LAYER_OF[name], name)
@@ -106,8 +132,17 @@ class Tables:
         return {name: self.table(name) for name in BUILD_ORDER}
 
 
+# Tables read more than once while building each table: kept in memory for that build only.
+SHARED_INPUTS = {
+    "user_purchase_summary": ("stg_users", "order_items"),
+    "user_features": ("stg_users", "order_items"),
+}
+
+
 def _replace(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Tables(spark, folder).replace(TableStore.of(spark), name)
+    tables = Tables(spark, folder)
+    with tables.persisted(*SHARED_INPUTS.get(name, ())):
+        return tables.replace(TableStore.of(spark), name)
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
