@@ -50,9 +50,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDED_FILES).parquet(f"{folder.rstrip('/')}/landed_files.parquet")
 
 
-def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three raw feeds, keyed by entity."""
-    return {entity: read_raw(spark, folder, entity) for entity in RAW_TABLES}
+def read_all_raw(spark: SparkSession, folder: str, parallel: bool = True) -> dict[str, DataFrame]:
+    """The three raw feeds, keyed by entity (see `read_raw` for `parallel`)."""
+    return {entity: read_raw(spark, folder, entity, parallel) for entity in RAW_TABLES}
 
 
 def read_feeds(spark: SparkSession, location: str, layout: str = "tables") -> dict[str, DataFrame]:
