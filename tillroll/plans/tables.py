@@ -10,6 +10,7 @@ twice, and a job that is stopped half-way can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -31,6 +32,13 @@ LAYER_OF = {
     "user_features": "ml",
 }
 BUILD_ORDER = tuple(LAYER_OF)
+# Tables whose inputs are all in earlier stages; tables of one stage are written as concurrent jobs.
+BUILD_STAGES = (
+    ("stg_products", "stg_users", "stg_carts"),
+    ("order_items",),
+    ("user_purchase_summary", "revenue_by_category"),
+    ("user_features",),
+)
 
 
 class Tables:
@@ -121,10 +129,15 @@ class Tables:
         return self._stored[name]
 
     def publish(self, store: TableStore, names=BUILD_ORDER) -> dict[str, DataFrame]:
-        """Replace the named tables in dependency order and return their stored scans."""
-        for name in BUILD_ORDER:
-            if name in names:
-                self.replace(store, name)
+        """Replace the named tables in dependency order and return their stored scans.
+
+        Independent tables (the three staging tables; the two business marts
+        over order_items) are written as concurrent Spark jobs, so a stage
+        whose scan runs in few tasks does not leave the other cores idle.
+        """
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for stage in BUILD_STAGES:
+                list(pool.map(lambda name: self.replace(store, name), [n for n in stage if n in names]))
         return {name: self.table(name) for name in BUILD_ORDER}
 
     @property
