@@ -44,6 +44,41 @@ def _one_per_snapshot(rows: DataFrame) -> DataFrame:
     )
 
 
+TRACKED_FIELDS = ("title", "price", "category")
+
+
+def product_changes(raw_products: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+    """One row per product, snapshot and field whose value differs from the product's previous snapshot.
+
+    Columns: product_id, source_file, field, previous_value, value (values as
+    text, so fields of any type share the columns). The first snapshot of a
+    product is not a change; a value turning null, or back, is.
+    """
+    per_file = _one_per_snapshot(staging.product_rows(raw_products))
+    ordered = Window.partitionBy("product_id").orderBy("source_file")
+    compared = per_file.withColumn("_n", F.row_number().over(ordered)).withColumns(
+        {f"_previous_{f}": F.lag(f).over(ordered) for f in fields}
+    )
+    changes = compared.where(F.col("_n") > 1).select(
+        "product_id",
+        "source_file",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        F.col(f"_previous_{f}").cast("string").alias("previous_value"),
+                        F.col(f).cast("string").alias("value"),
+                        (~F.col(f"_previous_{f}").eqNullSafe(F.col(f))).alias("changed"),
+                    )
+                    for f in fields
+                ]
+            )
+        ).alias("_c"),
+    )
+    return changes.where("_c.changed").select("product_id", "source_file", "_c.field", "_c.previous_value", "_c.value")
+
+
 def category_name_variants(raw_products: DataFrame) -> DataFrame:
     """Category labels that differ only by case or surrounding spaces, with their record counts.
 
