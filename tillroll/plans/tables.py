@@ -152,10 +152,15 @@ SHARED_INPUTS = {
 }
 
 
-def _replace(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def replace_table(spark: SparkSession, folder: str, name: str, store: TableStore | None = None) -> DataFrame:
+    """Replace one stored table from the raw tables in `folder`; returns its stored scan."""
     tables = Tables(spark, folder)
     with tables.persisted(*SHARED_INPUTS.get(name, ())):
-        return tables.replace(TableStore.of(spark), name)
+        return tables.replace(store or TableStore.of(spark), name)
+
+
+def _replace(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return replace_table(spark, folder, name)
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
