@@ -5,7 +5,7 @@ value after its payload has been cut: the WARC format itself knows such parts as
 `continuation` records. Spark's text source writes the records, one per row, and
 splits archives at record borders when it reads them, so archives live on any
 file system Spark knows, are written by its commit protocol and are read in
-parallel. No segment contains the byte sequence that ends a record and begins
+parallel, one task per gzipped file. No segment contains the byte sequence that ends a record and begins
 the next, because payloads are also cut inside every such sequence.
 
 Payload digests of the archives' own bytes are carried from segment to segment.
@@ -95,7 +95,7 @@ def write_archives(
     segment_bytes: int = SEGMENT_BYTES,
     date: str = "1970-01-01T00:00:00Z",
 ) -> None:
-    """Write one record per row into WARC files under `path`, which must not exist.
+    """Write one record per row into gzipped WARC files under `path`, which must not exist.
 
     Ids are unique integers. A null payload counts as empty. Of rows with equal
     payloads of at least `least_bytes` bytes, the one with the smallest id is
@@ -120,7 +120,9 @@ def write_archives(
         F.lit(date).alias("date"),
     )
     lines = records.mapInArrow(_records(max(segment_bytes, 1024)), "value binary")
-    lines.select(F.col("value").cast("string").alias("value")).write.option("lineSep", RECORD_END).text(path)
+    lines.select(F.col("value").cast("string").alias("value")).write.option("lineSep", RECORD_END).text(
+        path, compression="gzip"
+    )
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
