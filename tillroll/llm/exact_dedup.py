@@ -13,6 +13,9 @@ their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +23,26 @@ from pyspark.sql import types as T
 from tillroll.llm.store import new_folder, saved
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_STORE = "spark.sql.streaming.stateStore"
+#: State on disk. Files are not sized ahead of their content, as a cluster holds one store per shuffle partition.
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def normalised(text: Column) -> Column:
@@ -60,9 +81,7 @@ def fold_into_state(
     groups = rows.groupBy("digest").agg(F.max("keep").alias("keep"), F.count("*").alias("n"))
     flat = groups.select("digest", "keep.keep_id", "keep.keep_file", "n")
 
-    before = spark.conf.get(PROVIDER_KEY, None)
-    spark.conf.set(PROVIDER_KEY, ROCKSDB)
-    try:
+    with _settings(spark, STATE_SETTINGS):
         query = (
             flat.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -71,11 +90,6 @@ def fold_into_state(
             .start()
         )
         query.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_KEY)
-        else:
-            spark.conf.set(PROVIDER_KEY, before)
     changed = T.StructType([*flat.schema.fields, T.StructField("batch", T.LongType())])
     changes = spark.read.schema(changed).parquet(f"{folder}/groups")
     newest = changes.groupBy("digest").agg(F.max(F.struct("batch", "keep_id", "keep_file", "n")).alias("last"))
