@@ -27,6 +27,8 @@ BORDER = RECORD_END + VERSION.decode()
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Bytes of a segment unless the caller says otherwise.
 SEGMENT_BYTES = 1 << 20
+#: Bytes that tasks hand over together.
+BATCH_BYTES = 1 << 22
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -52,8 +54,21 @@ def _segments(block: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
+def _batched(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Rows, whose last value is bytes, in batches of about BATCH_BYTES bytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + 100
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types, strict=True)], names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types, strict=True)], names)
+
+
 def _records(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row in batch.to_pylist():
                 record = f"<urn:page:{row['id']}>"
@@ -78,11 +93,10 @@ def _records(size: int):
                         if after is None:
                             own += [f"WARC-Segment-Total-Length: {len(HTTP_HEAD) + row['bytes']}"]
                     own += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(part)}"]
-                    record_bytes = VERSION + "\r\n".join(own).encode() + b"\r\n\r\n" + part
-                    yield pa.RecordBatch.from_arrays([pa.array([record_bytes], pa.binary())], ["value"])
+                    yield (VERSION + "\r\n".join(own).encode() + b"\r\n\r\n" + part,)
                     part, number = after, number + 1
 
-    return run
+    return lambda batches: _batched(rows(batches), ["value"], [pa.binary()])
 
 
 def write_archives(
@@ -125,9 +139,7 @@ def write_archives(
     )
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["record", "segment", "kind", "refers_to", "bytes", "digest", "part"]
-    types = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for raw in batch.column(0).to_pylist():
             head, _, block = raw.removeprefix(VERSION).partition(b"\r\n\r\n")
@@ -135,7 +147,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = lambda name: int(field[name].strip("<>").split(":")[2]) if name in field else None
             kind = field["WARC-Type"]
             later = kind == "continuation"
-            row = [
+            yield (
                 number("WARC-Segment-Origin-ID" if later else "WARC-Record-ID"),
                 int(field.get("WARC-Segment-Number", 1)),
                 None if later else kind,
@@ -143,8 +155,13 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 None if later else int(field["X-Payload-Length"]),
                 None if later else field["WARC-Payload-Digest"].removeprefix("sha1:"),
                 block[: int(field["Content-Length"])],
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
+            )
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["record", "segment", "kind", "refers_to", "bytes", "digest", "part"]
+    types = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    return _batched(_segment_rows(batches), names, types)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
