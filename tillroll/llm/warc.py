@@ -149,7 +149,7 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             later = kind == "continuation"
             yield (
                 number("WARC-Segment-Origin-ID" if later else "WARC-Record-ID"),
-                int(field.get("WARC-Segment-Number", 1)),
+                int(field.get("WARC-Segment-Number", 0)),
                 None if later else kind,
                 number("WARC-Refers-To"),
                 None if later else int(field["X-Payload-Length"]),
@@ -167,7 +167,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The archives under `path` as the chunked record table.
 
-    One row per record segment: record, segment (from 1), kind, refers_to, bytes
+    One row per record segment: record, segment (from 1; 0 for a record in one piece), kind, refers_to, bytes
     and digest of the whole payload (all four null on later segments), part.
     """
     raw = spark.read.option("lineSep", BORDER).text(path)
@@ -190,7 +190,7 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
         for row in batch.to_pylist():
             part = row["part"]
-            if row["segment"] == 1:
+            if row["segment"] <= 1:
                 if current:
                     done.append(ended())
                 current, running, length = row, hashlib.sha1(), 0
@@ -209,11 +209,9 @@ def read_payloads(chunks: DataFrame) -> DataFrame:
     The digest runs over a record's segments in order, one in memory at a time.
     Fails if a payload read differs from what its record says about it.
     """
-    ordered = chunks.repartition("record").sortWithinPartitions("record", "segment")
-    read = ordered.mapInArrow(
-        _digested,
-        "record long, kind string, refers_to long, bytes long, digest string, read_bytes long, read_digest string",
-    )
+    schema = "record long, kind string, refers_to long, bytes long, digest string, read_bytes long, read_digest string"
+    parts = chunks.where("segment > 0").repartition("record").sortWithinPartitions("record", "segment")
+    read = chunks.where("segment = 0").mapInArrow(_digested, schema).union(parts.mapInArrow(_digested, schema))
     intact = (F.col("bytes") == F.col("read_bytes")) & (F.col("digest") == F.col("read_digest"))
     broken = F.raise_error(F.concat(F.lit("archive damaged: record "), F.col("record"))).cast("string")
     return read.select(
