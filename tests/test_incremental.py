@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tillroll.operators import incremental, staging
-from tillroll.plans.incremental import StagedState, snapshot_runs
+from tillroll.plans.incremental import StagedState
 from tillroll.sources.raw import read_raw
 from tillroll.sources.tables import TableStore
 
@@ -43,17 +43,25 @@ def test_any_fold_order_equals_full_rebuild(spark, records, seed):
     assert rows(incremental.staged_view("carts", state)) == rows(staging.stg_carts(df))
 
 
-def test_catch_up_from_seed_state_and_rerun(spark, fresh_root):
+def staged(products):
+    return staging.stage_product_rows(staging.product_rows(products), keep_version=True)
+
+
+def test_late_files_two_writers_and_reruns(spark, fresh_root):
     products = read_raw(spark, data_dir("sf0.001"), "products")
     store = TableStore(spark, f"{fresh_root}/store")
-    runs = snapshot_runs(products)
-    later = sorted(s for s in runs if s >= "20240301")
-    shuffled = later[:]
-    random.Random(3).shuffle(shuffled)
-    state = StagedState(store, "products").catch_up(products, runs, order=shuffled)
-    want = staging.stage_product_rows(staging.product_rows(products), keep_version=True)
-    assert rows(state.drop("loaded_at")) == rows(want.select(*state.drop("loaded_at").columns))
-    version = StagedState(store, "products").version
-    again = StagedState(store, "products")
-    again.catch_up(products, runs)
-    assert again.version == version  # nothing new to fold: no new version
+    late = products.source_file < "products_20240215"
+    first, second = StagedState(store, "products"), StagedState(store, "products")
+    first.fold(products.where(~late))
+    known = second.folders()
+    state = second.fold(products)  # the older files arrive last and are kept
+    assert rows(state.drop("loaded_at")) == rows(staged(products).select(*state.drop("loaded_at").columns))
+    assert len(first.folders()) == len(known) + 1
+    first.fold(products)
+    assert len(first.folders()) == len(known) + 1  # nothing new: nothing written
+
+    first._commit(incremental.fold("products", None, products), products.select("source_file").distinct(), [])
+    assert rows(second.current().drop("loaded_at")) == rows(state.drop("loaded_at"))  # folded twice by two jobs
+    second.compact()
+    assert len(second.folders()) == 1
+    assert rows(second.current().drop("loaded_at")) == rows(state.drop("loaded_at"))

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(24,8)"
-QUANTITY_TYPE = "decimal(12,0)"
+#: Together 38 digits, so that a product is exact for every 64-bit quantity and prices below ten billion.
+PRICE_TYPE = "decimal(18,8)"
+QUANTITY_TYPE = "decimal(19,0)"
 
 
 def exact_price(price: Column) -> Column:

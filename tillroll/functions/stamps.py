@@ -22,9 +22,9 @@ def cart_date(text: Column) -> Column:
 
 
 def stamp_day(file_name: Column) -> Column:
-    """UTC date of a snapshot file's <yyyyMMdd_HHmmss> stamp; null when the name carries none."""
+    """UTC date of a snapshot file's <yyyyMMdd_HHmmss> stamp; null when the name carries none or no real date."""
     digits = F.regexp_extract(file_name, _STAMP, 1)
-    return F.when(digits != "", F.to_date(digits, "yyyyMMdd"))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def stamp_time(file_name: Column) -> Column:

@@ -81,7 +81,5 @@ def approx_top_products(items: DataFrame, k: int = 10) -> DataFrame:
     little here and cannot bound its error once quantities may be zero or
     negative, which the feeds allow.
     """
-    units = items.where(F.col("quantity").isNotNull()).groupBy("product_id").agg(
-        F.sum("quantity").alias("approx_units")
-    )
+    units = items.groupBy("product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("approx_units"))
     return units.orderBy(F.col("approx_units").desc(), F.col("product_id").asc_nulls_last()).limit(k)

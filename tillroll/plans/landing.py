@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ def jsonl_root(store: TableStore) -> str:
     return f"{store.root}/landing/jsonl"
 
 
-def day_root(store: TableStore, entity: str) -> str:
-    return f"{store.root}/landing/by_day/{entity}"
+def day_root(store: TableStore, entity: str, source: str) -> str:
+    """Where an entity's records of one source folder land; each source has its own days."""
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{store.root}/landing/by_day/{key}/{entity}"
 
 
 def land_jsonl_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +41,7 @@ def land_jsonl_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_day_partition(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Land raw carts under dt= day folders, then read only `day`'s folder as cart lines."""
-    root = day_root(TableStore.of(spark), "carts")
+    root = day_root(TableStore.of(spark), "carts", folder)
     landing.land_by_day(read_raw(spark, folder, "carts"), "carts", root)
     return staging.flatten_cart_lines(landing.read_day(spark, root, "carts", day))
 

@@ -13,36 +13,9 @@ def raw_table_path(folder: str, entity: str) -> str:
     return f"{folder.rstrip('/')}/raw_{entity}.parquet"
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over every core when its files split into fewer tasks than the cluster runs.
-
-    A Parquet file splits only at row-group boundaries, so a large table
-    written as one row group scans in a single task and everything fused
-    after the scan (flattening, map-side aggregation) runs there too. Large
-    tables made of many files already scan in at least that many tasks and
-    are left alone: the extra shuffle is only paid when it buys parallelism.
-
-    Spreading by `key` (hash partitioning) needs no local sort, unlike a
-    round-robin split, and leaves the rows clustered by that key, so a later
-    aggregation grouped by it needs no second shuffle.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            return df.repartition(parallelism, key) if key else df.repartition(parallelism)
-    except Exception:  # a session without an RDD view (Spark Connect): keep the scan as it is
-        return df
-    return df
-
-
-def read_raw(spark: SparkSession, folder: str, entity: str, parallel: bool = True) -> DataFrame:
-    """All records of one feed (products, users or carts) with the declared record schema.
-
-    Cart records, the largest feed, are spread over all cores when the files
-    alone would give fewer scan tasks (see `spread`).
-    """
-    df = spark.read.schema(RAW_TABLES[entity]).parquet(raw_table_path(folder, entity))
-    return spread(df, "id") if parallel and entity == "carts" else df
+def read_raw(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """All records of one feed (products, users or carts) with the declared record schema."""
+    return spark.read.schema(RAW_TABLES[entity]).parquet(raw_table_path(folder, entity))
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +23,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDED_FILES).parquet(f"{folder.rstrip('/')}/landed_files.parquet")
 
 
-def read_all_raw(spark: SparkSession, folder: str, parallel: bool = True) -> dict[str, DataFrame]:
-    """The three raw feeds, keyed by entity (see `read_raw` for `parallel`)."""
-    return {entity: read_raw(spark, folder, entity, parallel) for entity in RAW_TABLES}
+def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three raw feeds, keyed by entity."""
+    return {entity: read_raw(spark, folder, entity) for entity in RAW_TABLES}
 
 
 def read_feeds(spark: SparkSession, location: str, layout: str = "tables") -> dict[str, DataFrame]:
@@ -71,8 +44,7 @@ def read_feeds(spark: SparkSession, location: str, layout: str = "tables") -> di
         feeds = {}
         for entity in RAW_TABLES:
             files = f"{location.rstrip('/')}/{entity}"
-            df = landing.read_array_snapshots(spark, files, entity, name_filter="*.json")
-            feeds[entity] = spread(df, "id") if entity == "carts" else df
+            feeds[entity] = landing.read_array_snapshots(spark, files, entity, name_filter="*.json")
         return feeds
     if layout == "jsonl":
         return {entity: landing.read_jsonl(spark, location, entity) for entity in RAW_TABLES}
