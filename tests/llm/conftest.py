@@ -1,0 +1,13 @@
+"""Documents that the tests of the corpus operators share."""
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def corpus(spark):
+    """Documents made up for the tests, odd ones among them, with a column that no operator knows."""
+    base = " ".join(f"word{k}" for k in range(100))
+    near = base.replace("word50 ", "other ")
+    texts = [base, base.upper(), near, "", None, " \t\n", "one two", "One  TWO", "ünïcode ☃ text", "x" * 5000, base + " end"]
+    rows = [(k, text, "en" if k % 2 else None, "n") for k, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, n string")
