@@ -203,3 +203,30 @@ def test_archives_return_every_payload(spark):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (got[page]["bytes"], got[page]["digest"]) == (len(payload), digest)
     assert {k: r["refers_to"] for k, r in got.items() if r["kind"] == "revisit"} == {2: 1, 6: 3}
+
+
+def test_mixing_model_reads_words_in_order(spark):
+    rng = random.Random(6)
+    nouns, verbs = [f"{a}{b}o" for a in "bdfg" for b in ("al", "er", "in")], [f"{a}{b}s" for a in "klmn" for b in ("up", "ot", "ay")]
+    texts = [" ".join(w for _ in range(40) for k in [rng.randrange(12)] for w in (nouns[k], verbs[k])) for _ in range(60)]
+    mixed = texts[0].split()
+    rng.shuffle(mixed)
+    docs = spark.createDataFrame([*enumerate(texts), (60, " ".join(mixed))], "doc_id long, text string")
+    got = {r["id"]: r for r in lm_score.score_texts(docs, F.col("doc_id").between(1, 59)).collect()}
+    assert abs(got[0]["base_score"] - got[60]["base_score"]) < 1e-6
+    assert got[0]["score"] > 0.8 * got[60]["score"]
+
+
+def test_mixing_model_is_a_probability():
+    """All bytes that may follow a context share a chance of one."""
+    texts = [b"ab", b"ac", b"ab", b"xy"]
+    pairs, n = lm_score.np.unique(lm_score.context_pairs(texts), return_counts=True)
+    asked = [b"a" + bytes([k]) for k in range(256)]
+    own = lm_score.context_pairs(asked)
+    every = lm_score.np.union1d(pairs, own)
+    counts = lm_score.np.zeros(len(every), int)
+    counts[lm_score.np.searchsorted(every, pairs)] = n
+    known = lm_score.opinions(lm_score.path_counts(every, counts))
+    scores, _ = lm_score.read_texts(asked, lm_score.np.searchsorted(every, own).T, known, lm_score.fresh_mixer())
+    first, _ = lm_score.read_texts([b"a"], lm_score.np.searchsorted(every, lm_score.context_pairs([b"a"])).T, known, lm_score.fresh_mixer())
+    assert abs(sum(10 ** (s - first[0]) for s in scores) - 1) < 1e-3
