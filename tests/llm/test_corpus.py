@@ -104,6 +104,13 @@ def test_copies_survive_colliding_digests(spark, corpus):
         assert sorted(again.select("n").collect()) == sorted(state.select("n").collect())  # seen files are not counted twice
 
 
+def test_repeated_rows_are_copies(spark):
+    rows = [(1, "same"), (1, "same"), (1, "other"), (2, "SAME"), (2, "SAME"), (3, None), (3, None)]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == [(1, "other"), (2, "SAME")]
+    assert [r["doc_id"] for r in kept if r["text"] is None] == [3]
+
+
 def test_secrets_are_found_in_place(spark):
     # Credentials made up for this test.
     key, run = "AKIA" + "ABCDEFGH12345678", "Zq8xW3vK9pL2mT7rB4nY6s"

@@ -130,13 +130,16 @@ def copies(
 
 
 def without_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of every text, the one with the largest id, in its own columns. Streams the documents' digests."""
+    """One document of every text, the one with the largest id, in its own columns. Streams the documents' digests.
+
+    Ids may repeat: rows are told apart by a number of their own, written with them once.
+    """
     spark, text = documents.sparkSession, normalised(F.col(text_column))
+    row = F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("number"))
+    numbered = saved(documents.withColumn("_row", row), "numbered")
     path = new_folder(spark, "digests")
-    slim = documents.select(id_column, sha256_digest(text).alias("digest"))
+    slim = numbered.select("_row", sha256_digest(text).alias("digest"))
     slim.write.parquet(path)
-    state = fold_into_state(
-        spark, path, slim.schema, new_folder(spark, "dedup"), id_column, "digest", digest=lambda digest: digest
-    )
-    dropped = copies(documents, state, id_column, text_column).where("id <> keep_id").select(F.col("id").alias(id_column))
-    return documents.join(dropped, id_column, "left_anti").select(documents.columns)
+    state = fold_into_state(spark, path, slim.schema, new_folder(spark, "dedup"), "_row", "digest", digest=lambda digest: digest)
+    dropped = copies(numbered, state, "_row", text_column).where("id <> keep_id").select(F.col("id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(documents.columns)
