@@ -155,6 +155,8 @@ def test_toxicity_reaches_unseen_misspellings(corpus):
     score = lambda text: toxicity._scores(toxicity.pa.array([text]), toxicity._WordLogits(model), model.bias)[0]
     assert score(make(3)) > 0.7 > score(make(0))
     assert score(make(0) + b" rottten rottten rottten") > score(make(0)) + 0.2
+    unspaced = "".join(plain).encode()  # a sentence without spaces, as some scripts write it
+    assert score(unspaced + b"rottenrottenrotten" + unspaced) > score(unspaced + unspaced) + 0.05
     assert toxicity.score_toxicity(corpus, model).where("score between 0 and 1").count() == corpus.count()
 
 

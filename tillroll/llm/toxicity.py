@@ -38,6 +38,9 @@ NEUTRAL = 100.0
 #: Neutral words added to every text's mean, so that one odd word does not decide over a text of a few.
 PADDING = 30
 CACHED_WORDS = 1 << 18
+#: A run of letters over so many bytes is taken as pieces of so many characters, which share the longest n-gram less one.
+LONG = 64
+PIECE = 24
 
 
 class Model(NamedTuple):
@@ -47,9 +50,29 @@ class Model(NamedTuple):
     bias: float
 
 
+def pieced_words(text: bytes | None) -> list[bytes]:
+    """The text's words, with long ones in pieces.
+
+    Where a script sets no spaces, a whole sentence is one run of letters. Its
+    pieces count as words, so that an insult weighs as much there as elsewhere.
+    A piece starts with a space and has the run's borders marked.
+    """
+    words = plain_words(text)
+    if not words or max(map(len, words)) <= LONG:
+        return words
+    found = []
+    for word in words:
+        if len(word) <= LONG:
+            found.append(word)
+            continue
+        marked = "<" + word.decode("utf-8", "ignore") + ">"
+        found += [b" " + marked[k : k + PIECE].encode() for k in range(0, len(marked) - 4, PIECE - 4)]
+    return found
+
+
 def grams(word: bytes) -> list[int]:
-    """Buckets of the word's character n-grams of 3 to 5 with its borders marked, and of the whole word."""
-    marked = "<" + word[:64].decode("utf-8", "ignore") + ">"
+    """Buckets of the character n-grams of 3 to 5 of a word with its borders marked, or of a piece, and of the whole."""
+    marked = word[1:].decode() if word.startswith(b" ") else "<" + word.decode("utf-8", "ignore") + ">"
     parts = {marked[k : k + n] for n in (3, 4, 5) for k in range(len(marked) - n + 1)} | {marked + "="}
     return [xxhash.xxh3_64_intdigest(part) % BUCKETS for part in sorted(parts)]
 
@@ -80,7 +103,7 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = 100, rate: float =
     classes = np.array(labels, np.int64)
     if len(set(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 4.0 if classes.any() else -4.0)
-    bags = [Counter(plain_words(text)) for text in texts]
+    bags = [Counter(pieced_words(text)) for text in texts]
     taught = _taught(bags, classes)
     ids: dict[bytes, int] = {}
     docs, words, shares = [0], [0], [0.0]
@@ -154,7 +177,7 @@ class _WordLogits(dict):
 def _scores(texts: pa.Array, of: _WordLogits, bias: float) -> np.ndarray:
     logits = []
     for text in text_bytes(texts):
-        words = plain_words(text)
+        words = pieced_words(text)
         logits.append(sum(map(of.__getitem__, words)) / (len(words) + PADDING) + bias)
     return 1 / (1 + np.exp(-np.clip(np.array(logits, np.float64), -500, 500)))
 
