@@ -136,6 +136,14 @@ def test_url_lists_hold_from_and_to_their_dates(spark):
     assert got == {0: "allow", 1: "block", 2: None, 3: None, 4: None, 5: None}
 
 
+def test_url_lists_keep_the_case_of_paths(spark):
+    entries = spark.createDataFrame([("A.org/Foo", "block", "2024-01-01")], "pattern string, verdict string, dated string")
+    urls = ["http://a.ORG/Foo/x", "http://a.org/foo"]
+    captures = spark.createDataFrame([(k, url, "2024-02-01") for k, url in enumerate(urls)], "id long, url string, fetched string")
+    got = {r["id"]: r["verdict"] for r in url_filter.judge_captures(captures, entries, "id", "url", "fetched").collect()}
+    assert got == {0: "block", 1: None}
+
+
 def test_languages_of_unseen_texts(spark):
     parts = {"a": ["the", "and", "with", "this"], "b": ["der", "und", "nicht", "ist"]}
     rng = random.Random(2)

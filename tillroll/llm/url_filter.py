@@ -3,7 +3,8 @@
 A list is a history: on a date, a pattern was listed with a verdict or taken off.
 The dated entries become validity intervals, and each capture is judged by the
 entries that were in force when it was fetched. A pattern is a host, which also
-covers its subdomains, or a host with the beginning of a path.
+covers its subdomains, or a host with the beginning of a path. Hosts are compared
+in any case, paths as they are written.
 """
 
 from __future__ import annotations
@@ -48,7 +49,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     joined into one interval. `valid_to` is exclusive and null while in force.
     """
     known = entries.where("pattern is not null and dated is not null")
-    daily = known.groupBy(F.lower("pattern").alias("pattern"), "dated").agg(F.max("verdict").alias("verdict"))
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    daily = known.groupBy(pattern.alias("pattern"), "dated").agg(F.max("verdict").alias("verdict"))
     history = Window.partitionBy("pattern").orderBy("dated")
     changes = daily.withColumn("before", F.lag("verdict").over(history)).where(~F.col("verdict").eqNullSafe(F.col("before")))
     closed = changes.withColumn("valid_to", F.lead("dated").over(history))
