@@ -144,6 +144,14 @@ def test_url_lists_keep_the_case_of_paths(spark):
     assert got == {0: "block", 1: None}
 
 
+def test_url_lists_reach_any_depth(spark):
+    deep = "a.org/" + "/".join("abcdefghijkl")
+    entries = spark.createDataFrame([(deep, "block", "2024-01-01")], "pattern string, verdict string, dated string")
+    captures = spark.createDataFrame([(0, f"http://{deep}/m", "2024-02-01"), (1, f"http://{deep[:-2]}", "2024-02-01")], "id long, url string, fetched string")
+    got = {r["id"]: r["verdict"] for r in url_filter.judge_captures(captures, entries, "id", "url", "fetched").collect()}
+    assert got == {0: "block", 1: None}
+
+
 def test_languages_of_unseen_texts(spark):
     parts = {"a": ["the", "and", "with", "this"], "b": ["der", "und", "nicht", "ist"]}
     rng = random.Random(2)

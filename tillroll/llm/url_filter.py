@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Path parts below a host that a pattern may name.
-PATH_DEPTH = 8
-
 
 def _host(url: Column) -> Column:
     host = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.lower(F.rtrim(host, F.lit(".")))
 
 
-def url_patterns(url: Column) -> Column:
-    """All patterns that cover an address, the most specific first; none for null or host-less ones."""
+def url_patterns(url: Column, deepest: int | None = None) -> Column:
+    """All patterns that cover an address, the most specific first; none for null or host-less ones.
+
+    Patterns with more than `deepest` path parts are left out, if it is given.
+    """
     host = _host(url)
     labels = F.split(host, r"\.")
     parents = F.transform(
@@ -30,10 +30,11 @@ def url_patterns(url: Column) -> Column:
     )
     path = F.regexp_extract(url, r"^[^/]*//[^/?#]+/([^?#]*)", 1)
     parts = F.filter(F.split(path, "/"), lambda p: p != "")
+    depth = F.size(parts) if deepest is None else F.least(F.size(parts), F.lit(deepest))
     deep = F.when(
-        F.size(parts) > 0,
+        depth > 0,
         F.transform(
-            F.sequence(F.least(F.size(parts), F.lit(PATH_DEPTH)), F.lit(1), F.lit(-1)),
+            F.sequence(depth, F.lit(1), F.lit(-1)),
             lambda k: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, k), "/")),
         ),
     ).otherwise(F.array().cast("array<string>"))
@@ -63,11 +64,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str, url_
 
     Captures that no pattern covers, or without address or time, have null pattern
     and verdict. Distinct (address pattern, time) pairs are joined, not captures, so a
-    host that holds a third of all captures is judged once per moment.
+    host that holds a third of all captures is judged once per moment. Addresses are
+    followed as deep as the list's deepest pattern.
     """
-    asked = captures.select(
-        F.col(id_column).alias("id"), F.col(fetched_column).alias("fetched"), F.posexplode_outer(url_patterns(F.col(url_column))).alias("rank", "pattern")
-    )
+    deepest = entries.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+    patterns = F.posexplode_outer(url_patterns(F.col(url_column), deepest)).alias("rank", "pattern")
+    asked = captures.select(F.col(id_column).alias("id"), F.col(fetched_column).alias("fetched"), patterns)
     moments = asked.where("pattern is not null and fetched is not null").select("pattern", "fetched").distinct()
     lists = validity_intervals(entries).withColumnRenamed("pattern", "listed")
     in_force = (F.col("fetched") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched") < F.col("valid_to")))
