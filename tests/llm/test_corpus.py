@@ -255,3 +255,9 @@ def test_mixing_model_is_a_probability():
     scores, _ = lm_score.read_texts(asked, lm_score.np.searchsorted(every, own).T, known, lm_score.fresh_mixer())
     first, _ = lm_score.read_texts([b"a"], lm_score.np.searchsorted(every, lm_score.context_pairs([b"a"])).T, known, lm_score.fresh_mixer())
     assert abs(sum(10 ** (s - first[0]) for s in scores) - 1) < 1e-3
+
+
+def test_large_context_counts_stay_exact():
+    pairs, n = lm_score.np.array([256, 257, 258], lm_score.np.uint64), lm_score.np.array([1 << 25, 1, 1])
+    counts = lm_score.path_counts(pairs, n)
+    assert counts[0].tolist() == [(1 << 25) + 2] * 3 and counts[7].tolist() == [(1 << 25) + 1] * 2 + [1]
