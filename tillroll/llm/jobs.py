@@ -7,19 +7,39 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, language_id, lm_score, secret_scan, toxicity, warc
+from tillroll.llm import (
+    alignment,
+    boundary_bpe,
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    lm_score,
+    secret_scan,
+    toxicity,
+    warc,
+    whitening,
+)
 from tillroll.llm.sampling import not_in_fold
 from tillroll.llm.store import new_folder
 
 #: A document is rejected as toxic from this score on.
 TOXIC = 0.7
+#: Files in the folder TOKENIZER_DIR: ranks, the same vocabulary with merges, and a sentencepiece model.
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies: documents linked by 80 % common five-word shingles, directly or through others."""
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"))
@@ -27,8 +47,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), path, digests=True)
+    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), _tokenizer(RANKS), digests=True)
     return encoded.select(
         F.col("id").alias("doc_id"), "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256")
     )
@@ -125,3 +144,40 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         "refers_to",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the leading 32 whitened components, with how well the whitening holds."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(vectors, model)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def whole_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, special tokens among them, with digests of its ids and of the decoded text."""
+    encoded = boundary_bpe.encode_whole_texts(_table(spark, folder, "documents"), _tokenizer(VOCABULARY))
+    return encoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their pairs are in all documents."""
+    found = alignment.alignment_counts(_table(spark, folder, "documents"), _tokenizer(VOCABULARY), _tokenizer(PIECES))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
