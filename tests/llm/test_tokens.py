@@ -6,12 +6,14 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
-from tillroll.llm import alignment, boundary_bpe
+from tillroll.llm import alignment, boundary_bpe, byte_bpe
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 VOCABULARY, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
+RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +102,14 @@ def test_alignment_without_tokens(documents):
     empty = documents.where("text is null or text = ''")
     assert {r["n_links"] for r in alignment.alignment_counts(empty, VOCABULARY, PIECES).collect()} == {0}
     assert alignment.alignment_counts(documents.limit(0), VOCABULARY, PIECES).collect() == []
+
+
+def test_ranked_merges_equal_the_library(documents, texts):
+    ranks = byte_bpe.load_ranks(RANKS)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for most in (0, 20, byte_bpe.FREQUENT):  # without pieces encoded up front, with a few, and with all that repeat
+        for row in byte_bpe.encode_texts(documents, RANKS, most_frequent=most).collect():
+            text = texts[row["id"]] or ""
+            assert row["ids"] == library.encode_ordinary(text)
+            assert (bytes(row["decoded"]), row["n_tokens"]) == (text.encode(), len(row["ids"]))
+    assert byte_bpe.encode_texts(documents.limit(0), RANKS).collect() == []

@@ -30,11 +30,13 @@ from tillroll.llm.store import saved
 #: Splits text into pieces, which are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces encoded up front, at most.
-FREQUENT = 600_000
+FREQUENT = 1 << 18
+#: Texts handled at a time.
+ROWS = 200
 #: The fold takes a step per byte over all pairs left; longer pieces are left to the tokenizer library.
 LONGEST = 48
-SLOTS = 1 << 19
-_GROUPS_PRIME, _PLACES_PRIME = 99_991, 1_000_003
+SLOTS = 1 << 17
+_GROUPS_PRIME, _PLACES_PRIME, _STRIDE = 32_749, 1_000_003, 7_919
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -54,21 +56,25 @@ def pair_ranks(ranks: dict[bytes, int]) -> dict[int, int]:
 
 
 def hash_table(pairs: dict[int, int]) -> tuple[list[int], list[int]]:
-    """A table without collisions: pair p stands at (p mod a prime + shift of its group) mod slots, with its rank."""
+    """A table without collisions: pair p stands at (p mod a prime + shift of its group) mod slots, with its rank.
+
+    Large groups choose their shift first, pairs alone in their group take what is left.
+    """
     groups: dict[int, list[int]] = {}
     for pair in pairs:
         groups.setdefault(pair % _GROUPS_PRIME, []).append(pair)
-    shifts, table = [0] * _GROUPS_PRIME, [-(1 << 20)] * SLOTS
+    slots = max(SLOTS, 1 << (len(pairs) * 9 // 8).bit_length())
+    shifts, table, last = [0] * _GROUPS_PRIME, [-(1 << 20)] * slots, 0
     for group in sorted(groups, key=lambda g: -len(groups[g])):
-        shift = 0
-        while True:
-            places = [(pair % _PLACES_PRIME + shift) % SLOTS for pair in groups[group]]
-            if len(set(places)) == len(places) and all(table[p] < 0 for p in places):
-                break
-            shift += 1
+        starts, shift = [pair % _PLACES_PRIME for pair in groups[group]], 0
+        if len(starts) == 1:
+            last = next(k for k in range(last, slots) if table[k] < 0)
+            shift = (last - starts[0]) % slots
+        while any(table[(k + shift) % slots] >= 0 for k in starts) or len({(k + shift) % slots for k in starts}) < len(starts):
+            shift = (shift + _STRIDE) % slots
         shifts[group] = shift
-        for pair, place in zip(groups[group], places, strict=True):
-            table[place] = (pair << 16) + pairs[pair]
+        for pair, start in zip(groups[group], starts, strict=True):
+            table[(start + shift) % slots] = (pair << 16) + pairs[pair]
     return shifts, table
 
 
@@ -86,13 +92,14 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         shifts, table = hash_table(pair_ranks(ranks))
+        self.slots = len(table)
         self.shifts, self.table = _literal(shifts, "int"), _literal(table, "bigint")
         self.bytes = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
 
     def _rank(self, pair: Column) -> Column:
         """Rank of a pair of adjacent tokens; null if they don't join."""
         shift = F.get(self.shifts, (pair % _GROUPS_PRIME).cast("int"))
-        found = F.get(self.table, ((pair % _PLACES_PRIME + shift) % SLOTS).cast("int")) - pair * 65536
+        found = F.get(self.table, ((pair % _PLACES_PRIME + shift) % self.slots).cast("int")) - pair * 65536
         return _let(found, lambda r: F.when((r >= 0) & (r < 65536), r))
 
     def _step(self, state: Column) -> Column:
@@ -135,87 +142,100 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield held()
 
 
-def _split(pieces):
+def _nested(rows: list[list[bytes]]) -> pa.ListArray:
+    """Lists of pieces as an Arrow column of lists of arrays of bytes."""
+    pieces = [piece for row in rows for piece in row]
+    flat = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int32)
+    inner = pa.ListArray.from_arrays(_ends(pieces), pa.array(flat))
+    return pa.ListArray.from_arrays(_ends(rows), inner)
+
+
+def _ends(rows: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+
+
+def _split(frequent):
     """Per document its pieces: places in the list of frequent ones or, below zero, in its own list of others.
 
     Others come as arrays of bytes for the fold; longer ones than it takes come apart, as text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, known = regex.compile(PATTERN).findall, {piece: k for k, piece in enumerate(pieces.value)}
-        kinds = [pa.int64(), pa.binary(), pa.list_(pa.list_(pa.int32())), pa.list_(pa.string())]
-        for batch in batches:
-            ids, texts = (column.to_pylist() for column in batch.columns)
-            for start in range(0, len(texts), 200):
-                rows = []
-                for own, text in zip(ids[start : start + 200], texts[start : start + 200], strict=True):
-                    others: dict[str, int] = {}
-                    places = [
-                        k if (k := known.get(piece)) is not None else others.setdefault(piece, -1 - len(others))
-                        for piece in find(text or "")
-                    ]
-                    coded = [piece.encode() for piece in others]
-                    short = [list(piece) if len(piece) <= LONGEST else [] for piece in coded]
-                    long = [piece.decode() for piece in coded if len(piece) > LONGEST]
-                    rows.append((own, np.array(places, np.int32).tobytes(), short, long))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], ["id", "codes", "short", "long"]
-                )
+        find, known = regex.compile(PATTERN).findall, {piece: k for k, piece in enumerate(frequent.value[0].to_pylist())}
+        for batch in (part.slice(k, ROWS) for part in batches for k in range(0, part.num_rows, ROWS)):
+            codes, short, long = [], [], []
+            for text in batch.column(1).to_pylist():
+                others: dict[str, int] = {}
+                places = [
+                    k if (k := known.get(piece)) is not None else others.setdefault(piece, -1 - len(others))
+                    for piece in find(text or "")
+                ]
+                coded = [piece.encode() for piece in others]
+                codes.append(np.array(places, np.int32).tobytes())
+                short.append([piece if len(piece) <= LONGEST else b"" for piece in coded])
+                long.append([piece for piece in coded if len(piece) > LONGEST])
+            columns = [batch.column(0), pa.array(codes, pa.binary()), _nested(short), pa.array(long, pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "codes", "short", "long"])
 
     return run
 
 
-def _flat(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An array of id lists as all ids in a row, and where each list starts and how long it is."""
-    starts = encoded.offsets.to_numpy()
-    return encoded.values.to_numpy(), starts[:-1].astype(np.int64), np.diff(starts)
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes
+
+
+def _gather(places: np.ndarray, lists: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """The ids of the lists at `places`, in a row."""
+    flat, starts, sizes = lists
+    length = sizes[places]
+    ends = np.cumsum(length)
+    return flat[np.arange(length.sum()) + np.repeat(starts[places] - ends + length, length)]
 
 
 def _join(frequent, shared_ranks, digests: bool):
     """Put each document's token ids together, and decode them by joining the tokens' bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, (known_ids, known_starts, known_sizes) = shared_ranks.value, frequent.value
+        ranks, known = shared_ranks.value, _flat(frequent.value[1])
         tokens, library = [b""] * (max(ranks.values()) + 1), None
         for token, rank in ranks.items():
             tokens[rank] = token
-        kinds = [pa.int64(), pa.int64(), *([pa.string()] * 2 if digests else [pa.list_(pa.int32()), pa.binary()])]
-        for batch in (part.slice(k, 200) for part in batches for k in range(0, part.num_rows, 200)):
-            rows = []
-            for own, codes, short, long in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if long:
-                    library = library or tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-                    rest = iter(long)
-                    short = [ids or library.encode_ordinary(next(rest)) for ids in short]
-                places = np.frombuffer(codes, np.int32)
-                sizes = np.array([0, *map(len, short)], np.int64)
-                own_ids = np.array([i for ids in short for i in ids], np.int32)
-                own_starts = np.cumsum(sizes)
-                rare = places < 0
-                at = np.where(rare, 0, places)
-                starts, length = known_starts[at] if len(known_starts) else at, known_sizes[at] if len(known_sizes) else at
-                length = np.where(rare, sizes[np.where(rare, -places, 0)], length)
-                ends = np.cumsum(length)
-                within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - length, length)
-                is_rare = np.repeat(rare, length)
-                ids = np.empty(len(within), np.int32)
-                ids[~is_rare] = known_ids[(np.repeat(starts, length) + within)[~is_rare]]
-                ids[is_rare] = own_ids[(np.repeat(own_starts[np.where(rare, -places - 1, 0)], length) + within)[is_rare]]
-                listed = ids.tolist()
-                decoded = b"".join(map(tokens.__getitem__, listed))
-                if digests:
-                    text = " ".join(map(str, listed)).encode()
-                    rows.append((own, len(listed), hashlib.sha256(text).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-                else:
-                    rows.append((own, len(listed), listed, decoded))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], ["id", "n_tokens", "ids", "decoded"]
-            )
+        kinds = [pa.string()] * 2 if digests else [pa.list_(pa.int32()), pa.binary()]
+        for batch in (part.slice(k, ROWS) for part in batches for k in range(0, part.num_rows, ROWS)):
+            _, codes, short, long = batch.columns
+            own, starts, sizes = _flat(short.flatten())
+            if longer := [piece for pieces in long.to_pylist() for piece in pieces]:
+                library = library or tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+                encoded = [library.encode_ordinary(piece.decode()) for piece in longer]
+                at, lengths = np.flatnonzero(sizes == 0), np.array([*map(len, encoded)])
+                starts[at], sizes[at] = len(own) + np.cumsum(lengths) - lengths, lengths
+                own = np.concatenate([own, *encoded])
+            per_text = np.array([len(text) // 4 for text in codes.to_pylist()], np.int64)
+            places = np.frombuffer(b"".join(codes.to_pylist()), np.int32).astype(np.int64)
+            others = short.value_lengths().to_numpy().astype(np.int64)
+            rare = places < 0
+            own_places = (np.repeat(np.cumsum(others) - others, per_text) - places - 1)[rare]
+            length = np.empty(len(places), np.int64)
+            length[~rare], length[rare] = known[2][places[~rare]], sizes[own_places]
+            ids = np.empty(length.sum(), np.int32)
+            is_rare = np.repeat(rare, length)
+            ids[~is_rare], ids[is_rare] = _gather(places[~rare], known), _gather(own_places, (own, starts, sizes))
+            stops = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(per_text)])].tolist()
+            listed = ids.tolist()
+            rows = [listed[a:b] for a, b in zip(stops, stops[1:])]
+            decoded = [b"".join(map(tokens.__getitem__, row)) for row in rows]
+            if digests:
+                rows = [hashlib.sha256(" ".join(map(str, row)).encode()).hexdigest() for row in rows]
+                decoded = [hashlib.sha256(text).hexdigest() for text in decoded]
+            columns = [batch.column(0), pa.array(np.diff(stops), pa.int64()), pa.array(rows, kinds[0]), pa.array(decoded, kinds[1])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids", "decoded"])
 
     return run
 
 
-def _frequent(docs: DataFrame, merges: Merges, most: int) -> tuple[list[str], tuple]:
+def _frequent(docs: DataFrame, merges: Merges, most: int) -> tuple[pa.Array, pa.ListArray]:
     """The most frequent pieces of all texts, at most `most`, and their token ids."""
     counted = docs.select("text").mapInArrow(_count_pieces, "piece binary, n long")
     pieces = saved(counted.where(F.octet_length("piece") <= LONGEST).groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
@@ -225,15 +245,12 @@ def _frequent(docs: DataFrame, merges: Merges, most: int) -> tuple[list[str], tu
         if total > most:
             break
         least = row["level"]
-    if least is None:
-        return [], (np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64))
-    chosen = pieces.where(level >= least).select("piece").repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
+    chosen = pieces.where(F.lit(False) if least is None else level >= least).select("piece")
     as_bytes = F.transform(
         F.sequence(F.lit(1), F.octet_length("piece")), lambda k: F.conv(F.hex(F.substring("piece", k, F.lit(1))), 16, 10).cast("int")
     )
-    table = chosen.select("piece", merges.encode(as_bytes).alias("ids")).toArrow().combine_chunks()
-    encoded = table.column("ids").combine_chunks()
-    return [piece.decode() for piece in table.column("piece").to_pylist()], _flat(encoded)
+    encoded = chosen.select(F.col("piece").cast("string").alias("text"), merges.encode(as_bytes).alias("ids")).toArrow()
+    return tuple(pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type) for column in encoded.columns)
 
 
 def encode_texts(
@@ -254,9 +271,8 @@ def encode_texts(
     spark, ranks = documents.sparkSession, load_ranks(ranks_path)
     merges = Merges(ranks)
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    pieces, encoded = _frequent(docs, merges, most_frequent)
-    share = spark.sparkContext.broadcast
-    split = docs.mapInArrow(_split(share(pieces)), "id long, codes binary, short array<array<int>>, long array<string>")
+    frequent, shared_ranks = map(spark.sparkContext.broadcast, (_frequent(docs, merges, most_frequent), ranks))
+    split = docs.mapInArrow(_split(frequent), "id long, codes binary, short array<array<int>>, long array<binary>")
     folded = split.withColumn("short", F.transform("short", merges.encode))
     kinds = "ids string, decoded string" if digests else "ids array<int>, decoded binary"
-    return folded.mapInArrow(_join(share(encoded), share(ranks), digests), f"id long, n_tokens long, {kinds}")
+    return folded.mapInArrow(_join(frequent, shared_ranks, digests), f"id long, n_tokens long, {kinds}")
