@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
 from tillroll.plans import sql
-from tillroll.plans.tables import Tables
-from tillroll.sources.raw import read_feeds
+from tillroll.plans.tables import Tables, published
+from tillroll.sources.raw import fingerprint, read_feeds
 from tillroll.sources.tables import TableStore
 
 
-# Tables that several checks read: computed once per check job.
-CHECKED_INPUTS = ("stg_products", "stg_users", "stg_carts", "order_items", "user_purchase_summary")
-
-
 def _checked(spark: SparkSession, folder: str, check, name: str) -> DataFrame:
-    """Run `check` over the seven tables, keeping shared inputs in memory, and store its report."""
-    tables = Tables(spark, folder)
-    with tables.persisted(*CHECKED_INPUTS):
-        return TableStore.of(spark).replace(check(tables.all), "quality", name)
+    """Run `check` over the seven published tables, publishing them first where they are outdated, and store its report."""
+    store = TableStore.of(spark)
+    return store.replace(check(published(spark, folder, store)), "quality", name)
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,15 +48,14 @@ def broken_references(spark: SparkSession, folder: str) -> DataFrame:
     return quality.broken_references(tables.stg_carts, tables.stg_products, tables.stg_users)
 
 
-def daily_refresh_tables(tables: Tables, store: TableStore) -> DataFrame:
+def daily_refresh_tables(tables: Tables, store: TableStore, note: str = "") -> DataFrame:
     """Publish the seven tables of `tables` into `store`, then check the stored copies."""
-    published = tables.publish(store)
-    return quality.run_checks(published)
+    return quality.run_checks(tables.publish(store, note=note))
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh: stage every snapshot, replace the seven tables, then report the twenty checks."""
-    return daily_refresh_tables(Tables(spark, folder), TableStore.of(spark))
+    return daily_refresh_tables(Tables(spark, folder), TableStore.of(spark), fingerprint(spark, folder))
 
 
 def daily_refresh_from(spark: SparkSession, folder: str, layout: str = "snapshots") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts, staging
 from tillroll.plans import sql
-from tillroll.sources.raw import read_raw
+from tillroll.sources.raw import fingerprint, read_raw
 from tillroll.sources.tables import TableStore
 
 # Where each table lives: its layer in the store.
@@ -123,12 +123,12 @@ class Tables:
                 df.unpersist()
                 del self._stored[name]
 
-    def replace(self, store: TableStore, name: str) -> DataFrame:
+    def replace(self, store: TableStore, name: str, note: str = "") -> DataFrame:
         """Replace one stored table with its current definition; later reads use the stored copy."""
-        self._stored[name] = store.replace(self.table(name), LAYER_OF[name], name)
+        self._stored[name] = store.replace(self.table(name), LAYER_OF[name], name, note)
         return self._stored[name]
 
-    def publish(self, store: TableStore, names=BUILD_ORDER) -> dict[str, DataFrame]:
+    def publish(self, store: TableStore, names=BUILD_ORDER, note: str = "") -> dict[str, DataFrame]:
         """Replace the named tables in dependency order and return their stored scans.
 
         Independent tables (the three staging tables; the two business marts
@@ -137,7 +137,7 @@ class Tables:
         """
         with ThreadPoolExecutor(max_workers=3) as pool:
             for stage in BUILD_STAGES:
-                list(pool.map(lambda name: self.replace(store, name), [n for n in stage if n in names]))
+                list(pool.map(lambda name: self.replace(store, name, note), [n for n in stage if n in names]))
         return {name: self.table(name) for name in BUILD_ORDER}
 
     @property
@@ -156,7 +156,15 @@ def replace_table(spark: SparkSession, folder: str, name: str, store: TableStore
     """Replace one stored table from the raw tables in `folder`; returns its stored scan."""
     tables = Tables(spark, folder)
     with tables.persisted(*SHARED_INPUTS.get(name, ())):
-        return tables.replace(store or TableStore.of(spark), name)
+        return tables.replace(store or TableStore.of(spark), name, fingerprint(spark, folder))
+
+
+def published(spark: SparkSession, folder: str, store: TableStore | None = None) -> dict[str, DataFrame]:
+    """The seven stored tables, published first where one is missing or was built from other raw records."""
+    store, current = store or TableStore.of(spark), fingerprint(spark, folder)
+    if all(store.note(layer, name) == current for name, layer in LAYER_OF.items()):
+        return {name: store.read(layer, name) for name, layer in LAYER_OF.items()}
+    return Tables(spark, folder).publish(store, note=current)
 
 
 def _replace(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import LANDED_FILES, RAW_TABLES
 
@@ -28,6 +31,15 @@ def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {entity: read_raw(spark, folder, entity) for entity in RAW_TABLES}
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the raw tables' files: their names, sizes and times of change. No record is read."""
+    described = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")]
+    files = reduce(DataFrame.union, [read_raw(spark, folder, entity).select(*described) for entity in RAW_TABLES])
+    digest = F.xxhash64(*files.columns).cast("decimal(38,0)")
+    n, total = files.distinct().agg(F.count("*"), F.sum(digest)).first()
+    return f"{n}:{total}"
+
+
 def read_feeds(spark: SparkSession, location: str, layout: str = "tables") -> dict[str, DataFrame]:
     """The three feeds from any supported layout, as raw record tables keyed by entity.
 

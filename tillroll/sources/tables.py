@@ -1,30 +1,24 @@
 """Layered table storage: staging, business and ml tables as Parquet folders.
 
-`replace` rewrites a table in full, as the daily refresh does. `VersionedTable`
-keeps every fold of an incrementally maintained table as its own folder and
-commits it by appending one row to a small commit log, so readers only ever
-see complete versions and a stopped job can simply run again.
+Every write of a table goes to a folder of its own. One row appended to the
+table's small commit log then makes it the current one, so readers only ever see
+complete tables: a write that fails or is stopped leaves the old table in force,
+and readers that have opened the old folder can finish. A commit carries a note,
+such as what the table was built from.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.config import warehouse_root
 
-LAYERS = ("staging", "business", "ml")
-
-COMMIT_LOG = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
-    ]
-)
+COMMITS = "folder string, note string"
 
 
 class TableStore:
@@ -42,87 +36,35 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, note: str = "") -> DataFrame:
         """Replace a table in full and return a scan of what was written."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        # Nanoseconds have 19 digits until the year 2286, so that names sort by time.
+        folder = f"{time.time_ns()}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(layer, name)}/{folder}")
+        commit = self.spark.range(1).select(F.lit(folder).alias("folder"), F.lit(note).alias("note"))
+        commit.coalesce(1).write.mode("append").parquet(self._log(layer, name))
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{folder}")
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def _log(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/commits/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
+    def _current(self, layer: str, name: str) -> Row | None:
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            return self.spark.read.schema(COMMITS).parquet(self._log(layer, name)).orderBy(F.desc("folder")).first()
         except AnalysisException:
-            return False
-        return True
-
-    def versioned(self, layer: str, name: str) -> "VersionedTable":
-        return VersionedTable(self, layer, name)
-
-
-class VersionedTable:
-    """A table whose every write is a new, separately stored version."""
+            return None
 
-    def __init__(self, store: TableStore, layer: str, name: str):
-        self.store = store
-        self.layer = layer
-        self.name = name
-        self.base = store.path(layer, name)
-        self.log_path = f"{store.root}/{layer}/_commits/{name}"
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The current table; raises where none has been written."""
+        current = self._current(layer, name)
+        if current is None:
+            raise LookupError(f"no table {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{current['folder']}")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.store.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
-        except AnalysisException:
-            return None
+    def exists(self, layer: str, name: str) -> bool:
+        return self._current(layer, name) is not None
 
-    def latest_version(self, at_most: int | None = None) -> int | None:
-        """The greatest committed version (not above `at_most` when given); None when there is none."""
-        log = self._log()
-        if log is None:
-            return None
-        if at_most is not None:
-            log = log.where(F.col("version") <= at_most)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def version_path(self, version: int) -> str:
-        return f"{self.base}/version={version:010d}"
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The given or the latest committed version; None when nothing is committed yet."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.store.spark.read.parquet(self.version_path(version))
-
-    def committed_files(self) -> set[str]:
-        """Names of every input file recorded by a committed version (the folded-file ledger)."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r["f"] for r in log.select(F.explode("files").alias("f")).distinct().collect()}
-
-    def write(
-        self, df: DataFrame, note: str = "", files: list[str] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """Write `df` as a new version (or rewrite `version`), then commit it and return its scan.
-
-        `files` names the input files this version has taken in; the commit
-        log keeps them, so a later fold can skip what is already folded.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        spark = self.store.spark
-        names = F.array(*[F.lit(name) for name in sorted(files or [])]).cast("array<string>")
-        commit = spark.range(1).select(
-            F.lit(version).cast("long").alias("version"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(note).alias("note"),
-            names.alias("files"),
-        )
-        commit.write.mode("append").parquet(self.log_path)
-        return spark.read.parquet(self.version_path(version))
+    def note(self, layer: str, name: str) -> str | None:
+        """The note of the current table; None where there is no table."""
+        current = self._current(layer, name)
+        return None if current is None else current["note"]
