@@ -30,7 +30,7 @@ from tillroll.llm.store import saved
 #: Splits text into pieces, which are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces encoded up front, at most.
-FREQUENT = 1 << 18
+FREQUENT = 600_000
 #: Texts handled at a time.
 ROWS = 200
 #: The fold takes a step per byte over all pairs left; longer pieces are left to the tokenizer library.

@@ -103,7 +103,8 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = 100, rate: float =
     classes = np.array(labels, np.int64)
     if len(set(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 4.0 if classes.any() else -4.0)
-    bags = [Counter(pieced_words(text)) for text in texts]
+    known: dict[bytes, bytes] = {}  # one copy of every word, however many texts have it
+    bags = [Counter(known.setdefault(word, word) for word in pieced_words(text)) for text in texts]
     taught = _taught(bags, classes)
     ids: dict[bytes, int] = {}
     docs, words, shares = [0], [0], [0.0]
@@ -123,6 +124,7 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = 100, rate: float =
     plain = np.zeros(len(ids) + min(len(rest), MOST_PLAIN), np.float32)
     for word, part in rest.most_common(MOST_PLAIN):
         plain[ids.setdefault(word, len(ids))] = part / len(texts)
+    del bags, known, rest
     own = [grams(word) for word in ids]
     sizes = np.array([len(g) for g in own])
     flat = np.concatenate([np.array(g) for g in own])
