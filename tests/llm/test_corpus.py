@@ -125,6 +125,22 @@ def test_secrets_are_found_in_place(spark):
     assert found[2] == found[3] == []
 
 
+def test_random_strings_are_told_from_identifiers(spark):
+    # Credentials and random strings made up for this test.
+    rng = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    parts = ["user", "profile", "picture", "session", "handler", "account", "manager", "report", "invoice", "customer", "default", "settings"]
+    name = lambda: "_".join(rng.sample(parts, 3))
+    secrets = [f"token={rng.randbytes(16).hex()} {name()} {name()}" for _ in range(200)]
+    planted = ["".join(rng.choices(letters, k=32)) for _ in range(100)]
+    ordinary = [f"{name()}_{rng.choice(['2024', 'v2', '10'])}" for _ in range(100)]
+    texts = [*secrets, *(f"see {run} here" for run in [*planted, *ordinary])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {s["value"] for r in secret_scan.scan_secrets(rows).collect() for s in r["spans"] if secret_scan.KINDS[s["place"]] == "random"}
+    assert len(found.intersection(planted)) >= 90
+    assert not found.intersection(ordinary)
+
+
 def test_url_lists_hold_from_and_to_their_dates(spark):
     entries = spark.createDataFrame(
         [("bad.org", "block", "2024-02-01"), ("bad.org", None, "2024-03-01"), ("a.bad.org/x", "allow", "2024-01-01"), (None, "block", "2024-01-01")],

@@ -11,6 +11,7 @@ read once; models and verdicts work on the few strings found there.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,18 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Strings that the models judge hold a digit and a letter; those without a digit are samples of identifiers.
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
-NAME = r"[A-Za-z_-]{12,}"
+NAME = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{12,}(?![A-Za-z0-9+/_=-])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: How much likelier random must be, in natural logarithms per character pair.
-MARGIN = 0.5
+#: The first so many characters are letters and digits.
+LETTERS = 62
+#: Random strings found by patterns are mostly hexadecimal. So much of the random model is any character after any other.
+EVEN = 0.5
+#: One labelled sample in so many is kept from learning, to choose the limit by.
+HELD_OUT = 5
+#: Parts of the held-out identifiers that the limit must clear, and of the random strings that it may miss.
+CLEARED, MISSED = 0.999, 0.05
+#: The limit where no random or no ordinary sample is held out, in natural logarithms per character pair.
+DEFAULT_LIMIT = 0.5
 
 _SPAN = "struct<start:int,place:int,end:int,value:string>"
 
@@ -77,27 +86,48 @@ def _strings(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     return found.withColumn("runs", apart)
 
 
-def learn_ratios(strings: DataFrame) -> list[float]:
-    """Log-likelihood ratio, random against ordinary, of every pair of characters, row by row of ALPHABET.
+class Ratios(NamedTuple):
+    """Log-likelihood ratio, random against ordinary, of every pair of characters, and the mean from which a run is random."""
+
+    values: list[float]
+    limit: float
+
+
+def learn_ratios(strings: DataFrame) -> Ratios:
+    """Learn both character models, and the limit between them from samples they haven't seen.
 
     The values that the fixed patterns found are the labelled samples of random
-    strings, long runs of letters those of identifiers, from all documents.
+    strings, long runs of letters those of identifiers, from all documents. The limit
+    is half-way between the ratios that nearly all held-out samples of each kind keep to;
+    evenly drawn letters and digits count as random too, as their ratio is lower than that
+    of hexadecimal strings.
     Only the counts per pair reach the driver, at most one for each two characters.
     """
     value = F.regexp_replace("span.value", r"""^[^:=]*[:=]\x20*["']?""", "")
     secret = strings.select(F.explode("fixed").alias("span")).select(value.alias("run"), F.lit(1).alias("random"))
-    ordinary = strings.select(F.explode("names").alias("run")).groupBy("run").count().select("run", F.lit(0).alias("random"))
+    ordinary = strings.select(F.explode("names").alias("run")).distinct().select("run", F.lit(0).alias("random"))
+    held = F.pmod(F.xxhash64("run"), F.lit(HELD_OUT)) == 0
+    samples = secret.where(F.col("run").rlike("[0-9]")).union(ordinary).where(F.col("run").rlike(f"^[{ALPHABET}]{{2,}}$"))
     pairs = F.transform(F.sequence(F.lit(1), F.char_length("run") - 1), lambda k: F.substring("run", k, F.lit(2)))
-    samples = secret.where(F.col("run").rlike("[0-9]") & (F.char_length("run") > 1)).union(ordinary)
-    counted = samples.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count()
-    counts = {(row["random"], row["pair"]): row["count"] for row in counted.where(F.col("pair").rlike(f"^[{ALPHABET}]+$")).collect()}
+    counted = samples.where(~held).select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count()
+    counts = {(row["random"], row["pair"]): row["count"] for row in counted.collect()}
     size = len(ALPHABET)
-    totals = {(kind, a): sum(counts.get((kind, a + b), 0) for b in ALPHABET) for kind in (0, 1) for a in ALPHABET}
+    after = {kind: {b: sum(counts.get((kind, a + b), 0) for a in ALPHABET) + 1 for b in ALPHABET} for kind in (0, 1)}
+    before = {kind: {a: sum(counts.get((kind, a + b), 0) for b in ALPHABET) for a in ALPHABET} for kind in (0, 1)}
 
     def likely(kind: int, a: str, b: str) -> float:
-        return math.log((counts.get((kind, a + b), 0) + 1) / (totals[kind, a] + size))
+        usual = after[kind][b] / sum(after[kind].values())  # where the first character is rare, the second counts alone
+        seen = (counts.get((kind, a + b), 0) + size * usual) / (before[kind][a] + size)
+        return math.log((1 - EVEN) * seen + EVEN / size if kind else seen)
 
-    return [likely(1, a, b) - likely(0, a, b) for a in ALPHABET for b in ALPHABET]
+    values = [likely(1, a, b) - likely(0, a, b) for a in ALPHABET for b in ALPHABET]
+    ratio = _mean_ratio(F.col("run"), values)
+    of_kind = lambda kind, part: F.percentile_approx(F.when(F.col("random") == kind, F.col("ratio")), part)
+    kept = samples.where(held).select("random", ratio.alias("ratio"))
+    ends = kept.agg(of_kind(0, CLEARED).alias("ordinary"), of_kind(1, MISSED).alias("random")).first()
+    plain = [values[i * size + k] for i in range(LETTERS) for k in range(LETTERS)]
+    random = min(ends["random"] or math.inf, sum(plain) / len(plain))
+    return Ratios(values, DEFAULT_LIMIT if None in ends else (ends["ordinary"] + random) / 2)
 
 
 def _mean_ratio(run: Column, ratios: list[float]) -> Column:
@@ -111,7 +141,7 @@ def _mean_ratio(run: Column, ratios: list[float]) -> Column:
     return F.aggregate(each, F.lit(0.0), lambda a, b: a + b) / F.size(each)
 
 
-def scan_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", margin: float = MARGIN) -> DataFrame:
+def scan_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, spans) per document; a span is (start, place, end, value), `place` indexing KINDS.
 
     Spans are sorted by start, then kind, and may overlap between kinds; starts
@@ -120,7 +150,7 @@ def scan_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """
     strings = saved(_strings(documents, id_column, text_column), "strings")
     ratios = learn_ratios(strings)
-    random = F.filter("runs", lambda r: _mean_ratio(r["value"], ratios) > margin)
+    random = F.filter("runs", lambda r: _mean_ratio(r["value"], ratios.values) > ratios.limit)
     return strings.select("id", F.array_sort(F.concat("fixed", random)).alias("spans"))
 
 
