@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -126,7 +127,7 @@ class Aligner:
             if not same or b"".join(map(self.pieces.__getitem__, second[k])) != whole:
                 first[k], second[k] = [], []
         ends = Cuts(*(np.cumsum([*map(len, side)], dtype=np.int64) for side in (first, second)))
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64, n[-1]) for side, n in zip((first, second), ends))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n[-1]) for side, n in zip((first, second), ends))
         ends_a, ends_b = np.cumsum(self.sizes[a]), np.cumsum(self.other_sizes[b])
         filled = np.diff(ends.first, prepend=0) > 0
         return Aligned(a, b, ends, shared_cuts(ends_a, ends_b, Cuts(*(n[filled] for n in ends))), ends_a, ends_b)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +142,7 @@ class BoundaryBpe:
 def lists(rows: list[list[int]]) -> pa.ListArray:
     """Lists of ids as an Arrow column."""
     ends = np.cumsum([0, *map(len, rows)])
-    flat = np.fromiter((i for row in rows for i in row), np.int32, ends[-1])
+    flat = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
