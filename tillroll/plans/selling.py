@@ -1,12 +1,13 @@
-"""Jobs on how customers buy over time: cohorts, sale prices, reported history and products bought together."""
+"""Jobs on how customers buy over time: cohorts, sale prices, reported history, products bought together and recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import selling
+from tillroll.operators import recommend, selling
 from tillroll.plans import sql
 from tillroll.plans.tables import Tables
+from tillroll.sources.tables import TableStore
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +32,13 @@ def reported_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     return selling.reported_kpi_history(tables.raw("carts"), tables.raw("products"))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each buyer to want next, by a model of all purchases (stored as ml.product_recommendations)."""
+    store = TableStore.of(spark)
+    bought = store.replace(recommend.purchases(Tables(spark, folder).order_items), "ml", "purchases")
+    return store.replace(recommend.recommend(bought), "ml", "product_recommendations")
+
+
 CUSTOMER_COHORTS_SQL = sql.with_ctes(
     *sql.ITEMS,
     """active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', cart_date) AS DATE) AS month
