@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tillroll.plans import approx, history, incremental, landing, loads, ml, monitoring, quality, reports, selling, tables
+from tillroll.plans import approx, daily, history, incremental, landing, loads, ml, monitoring, quality, reports, selling, tables
 from tillroll.sources.raw import LAYOUTS
 
-MODULES = (tables, quality, reports, monitoring, landing, approx, incremental, ml, history, selling, loads)
+MODULES = (tables, quality, reports, monitoring, landing, approx, incremental, ml, history, selling, loads, daily)
 
 
 def jobs() -> dict[str, object]:
