@@ -150,7 +150,22 @@ def user_purchase_summary(items: DataFrame, stg_users: DataFrame) -> DataFrame:
     Unknown buyers stay with a null name; users without lines are absent.
     avg_order_value divides the already rounded spend by the number of carts.
     """
-    totals = user_totals(items, keep_spend=True)
+    return _described(user_totals(items, keep_spend=True), items, stg_users)
+
+
+def biggest_spenders(items: DataFrame, stg_users: DataFrame, k: int) -> DataFrame:
+    """The summary's rows of the k buyers with the most spend, ties by user_id.
+
+    Buyers are ranked first; favourites and names are then worked out for those k alone.
+    """
+    ranked = user_totals(items, keep_spend=True).orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_last("user_id"))
+    top = items.sparkSession.createDataFrame(ranked.limit(k).collect(), ranked.schema)
+    theirs = items.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+    return _described(top, theirs, stg_users)
+
+
+def _described(totals: DataFrame, items: DataFrame, stg_users: DataFrame) -> DataFrame:
+    """Buyers' totals with their favourite category, full name and average order value."""
     names = stg_users.select("user_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"))
     return (
         totals.join(favorite_category(items), "user_id", "left")
