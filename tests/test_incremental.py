@@ -43,6 +43,14 @@ def test_any_fold_order_equals_full_rebuild(spark, records, seed):
     assert rows(incremental.staged_view("carts", state)) == rows(staging.stg_carts(df))
 
 
+def test_only_the_newest_copy_of_a_repeated_cart_is_staged(spark):
+    data = [cart(f, 10, 7, "2024-01-01", [(1, 2), (1, 2)]) for f in FILES for _ in range(2)]
+    data += [cart(FILES[0], 10, 7, "2024-01-01", [(1, 3)]), cart(FILES[1], None, None, None, None)]
+    kept = staging.newest_carts(raw(spark, "carts", data)).collect()
+    found = {(r.source_file, r.id, len(r.products or [])) for r in kept}
+    assert len(kept) == 3 and found == {(FILES[0], 10, 1), (FILES[1], None, 0), (FILES[3], 10, 2)}
+
+
 def staged(products):
     return staging.stage_product_rows(staging.product_rows(products), keep_version=True)
 
