@@ -51,6 +51,19 @@ def test_only_the_newest_copy_of_a_repeated_cart_is_staged(spark):
     assert len(kept) == 3 and found == {(FILES[0], 10, 1), (FILES[1], None, 0), (FILES[3], 10, 2)}
 
 
+def test_new_files_are_found_without_shuffling_records(spark, fresh_root, monkeypatch):
+    plans = []
+    keep = lambda self, rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(StagedState, "_commit", keep)
+    monkeypatch.setattr(StagedState, "current", lambda self: None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        StagedState(TableStore(spark, f"{fresh_root}/store"), "products").fold(raw(spark, "products", [product("products_1.json", 1)]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+
+
 def staged(products):
     return staging.stage_product_rows(staging.product_rows(products), keep_version=True)
 
