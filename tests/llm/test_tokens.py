@@ -98,6 +98,16 @@ def test_alignment_matches_a_walk(documents, texts):
         assert bool(row["groups_sha256"]) == bool(found)
 
 
+def test_alignment_keeps_few_blocks_in_a_file(documents, monkeypatch):
+    """Blocks are large rows, and Parquet holds the rows of a file in memory by the hundred."""
+    saved, limits = alignment.saved, {}
+    monkeypatch.setattr(alignment, "saved", lambda df, name, **options: limits.update({name: options}) or saved(df, name, **options))
+    alignment.alignment_counts(documents, VOCABULARY, PIECES)
+    assert 1 <= limits["alignment"]["maxRecordsPerFile"] <= 4
+    rows = saved(documents.coalesce(1), "few-rows", maxRecordsPerFile=2)
+    assert len(rows.inputFiles()) == (documents.count() + 1) // 2
+
+
 def test_alignment_without_tokens(documents):
     empty = documents.where("text is null or text = ''")
     assert {r["n_links"] for r in alignment.alignment_counts(empty, VOCABULARY, PIECES).collect()} == {0}
