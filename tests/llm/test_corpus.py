@@ -258,6 +258,11 @@ def test_mixing_model_reads_words_in_order(spark):
     assert got[0]["score"] > 0.8 * got[60]["score"]
 
 
+def test_a_part_of_the_context_counts_fits_a_task():
+    """All lists of a part meet in one task, which needs about a thousand times a byte of text in memory."""
+    assert lm_score.PART_BYTES * 1000 <= 1 << 30 and lm_score.BLOCK_BYTES * 1000 <= 1 << 30
+
+
 def test_mixing_model_is_a_probability():
     """All bytes that may follow a context share a chance of one."""
     texts = [b"ab", b"ac", b"ab", b"xy"]
