@@ -258,6 +258,29 @@ def test_mixing_model_reads_words_in_order(spark):
     assert got[0]["score"] > 0.8 * got[60]["score"]
 
 
+def test_mixer_learns_from_every_training_text_and_no_other(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(("salt", "rice", "milk", "bread")) for _ in range(60)) for _ in range(40)]
+
+    def mixer_and_scores(texts, monkey):
+        taught = []
+        learn = lm_score.learn_mixer
+        monkey.setattr(lm_score, "learn_mixer", lambda blocks, answers: taught.append(learn(blocks, answers)) or taught[0])
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+        scores = {r["id"]: r["score"] for r in lm_score.score_texts(docs, F.col("doc_id") > 0).collect()}
+        return taught[0], scores
+
+    def run(texts):
+        with pytest.MonkeyPatch.context() as monkey:
+            return mixer_and_scores(texts, monkey)
+
+    first, scores = run(texts)
+    other, others = run([texts[0][::-1], *texts[1:]])  # only a text that is not for training changes
+    assert (first.weights == other.weights).all() and all(scores[k] == others[k] for k in range(1, 40))
+    for k in (2, 21):
+        assert (first.weights != run([*texts[:k], texts[k][::-1], *texts[k + 1 :]])[0].weights).any()
+
+
 def test_a_part_of_the_context_counts_fits_a_task():
     """All lists of a part meet in one task, which needs about a thousand times a byte of text in memory."""
     assert lm_score.PART_BYTES * 1000 <= 1 << 30 and lm_score.BLOCK_BYTES * 1000 <= 1 << 30
