@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -37,6 +38,7 @@ def test_failed_write_leaves_the_old_table(spark, fresh_root):
 def test_dashboard_reads_stored_tables_until_files_change(spark, fresh_root):
     folder = f"{fresh_root}/raw"
     shutil.copytree(data_dir("sf0.001"), folder)
+    os.chmod(folder, 0o755)  # the copy of a read-only folder is read-only too
     first = rows(reports.serve_dashboard(spark, folder))
     store = TableStore.of(spark)
     written = commits(spark, store)
