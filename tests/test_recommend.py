@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 from conftest import data_dir
 
 from tillroll.operators import recommend
@@ -53,6 +54,30 @@ def test_lists_follow_taste_and_leave_out_what_was_bought(spark, fresh_root):
     assert sorted(recommend.recommend(spark.read.parquet(path)).collect()) == sorted(result)
 
 
+def test_search_misses_no_product():
+    draw = np.random.default_rng(5)
+    buyers = draw.normal(size=(600, 8)).astype(np.float32)
+    products = (draw.normal(size=(9000, 8)) * draw.gamma(1, 1, size=(9000, 1))).astype(np.float32)
+    products = products[np.argsort(-np.linalg.norm(products, axis=1))]
+    bought = draw.integers(0, 600, 20_000), draw.integers(0, 200, 20_000)
+    who, what, score = recommend.best_unbought(buyers, products, bought, 12)
+    scores = buyers @ products.T
+    scores[bought] = -np.inf
+    assert who.tolist() == np.repeat(np.arange(600), 12).tolist()
+    assert np.isfinite(scores[who, what]).all() and len(set(zip(who.tolist(), what.tolist()))) == len(who)
+    assert np.allclose(score.reshape(600, 12), -np.sort(-scores, axis=1)[:, :12], atol=1e-5)
+
+
+def test_lists_do_not_depend_on_blocks(spark, fresh_root, monkeypatch):
+    rows = [(user, FAR + product, 1) for user in range(50) for product in random.Random(user).sample(range(40), 5 + user % 30)]
+    path = f"{fresh_root}/purchases"
+    recommend.purchases(spark.createDataFrame(rows, ITEMS)).write.parquet(path)
+    whole = sorted(recommend.recommend(spark.read.parquet(path)).collect())
+    monkeypatch.setattr(recommend, "BUYER_BLOCK", 20)
+    monkeypatch.setattr(recommend, "PRODUCT_BLOCK", 7)
+    assert sorted(recommend.recommend(spark.read.parquet(path)).collect()) == whole
+
+
 def test_no_purchases(spark):
     empty = recommend.purchases(spark.createDataFrame([], ITEMS))
     assert recommend.recommend(empty).collect() == []

@@ -2,22 +2,31 @@
 
 An alternating-least-squares model factorises which buyer bought which product
 in how many carts. Buyers are scored against the catalogue in blocks; products
-a buyer already has are taken out, and the best k of the rest are kept.
+a buyer already has are left out, and the best k of the rest are kept.
+
+A score is at most the product of the lengths of both factors. Each block's products
+are taken in falling order of length, and a buyer is done with a block once no later
+product can reach the best ones found. The larger the catalogue, the smaller the part
+that has to be scored, and no product is missed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 10
 INDEX_BUCKETS = 1024
-# Buyers are scored in groups by how many products they have bought: up to 64, up to 512, and so on.
-FIRST_GROUP, GROUP_GROWTH = 64, 8
 SCORE_DIGITS = 4
+# Products kept for each buyer beyond k, as scores may become equal when they are rounded.
+SPARE = 10
+# Buyers and products that meet in one task. Within it, so many buyers are scored at a time, with so many products at most.
+BUYER_BLOCK, PRODUCT_BLOCK = 1 << 13, 1 << 17
+BUYERS_AT_ONCE, LEAST_PRODUCTS, MOST_PRODUCTS = 256, 64, 4096
 # Blocks the model is trained in: by the number of purchases, as every block of buyers writes to every block of products.
 ROWS_PER_BLOCK, MOST_BLOCKS = 200_000, 1000
 RECOMMENDED = "user_id long, rank long, product_id long, score double"
@@ -62,20 +71,90 @@ def train(bought: DataFrame, seed: int = 42) -> ALSModel:
     return model.fit(bought.select("buyer", "product", "carts"))
 
 
-def _scored(model: ALSModel, bought: DataFrame, k: int) -> DataFrame:
-    """(buyer, product, rating): enough of each buyer's best products to leave k after those already bought.
+def best_unbought(buyers: np.ndarray, products: np.ndarray, bought: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(buyer, product, score): for each row of `buyers` the k rows of `products` with the greatest inner products.
 
-    Someone who has bought n products needs the best n + k, so buyers are scored in groups of similar n.
+    `bought` lists pairs of buyer and product that are left out. `products` come in falling order of length.
     """
-    counts = bought.groupBy("buyer").agg(F.count("*").alias("n"))
-    most, catalogue = counts.agg(F.max("n")).first()[0], model.itemFactors.count()
-    parts, above, limit = [], 0, FIRST_GROUP
-    while above < most:
-        group = counts.where((F.col("n") > above) & (F.col("n") <= limit)).select("buyer")
-        best = model.recommendForUserSubset(group, min(limit + k, catalogue))
-        parts.append(best.select("buyer", F.inline("recommendations")))
-        above, limit = limit, limit * GROUP_GROWTH
-    return reduce(DataFrame.union, parts)
+    lengths, reach = np.linalg.norm(products, axis=1), np.linalg.norm(buyers, axis=1) * np.float32(1.0001)
+    by_buyer = np.argsort(bought[0], kind="stable")
+    owners, owned = bought[0][by_buyer], bought[1][by_buyer]
+    found = []
+    for begin in range(0, len(buyers), BUYERS_AT_ONCE):
+        n = min(BUYERS_AT_ONCE, len(buyers) - begin)
+        own = slice(*np.searchsorted(owners, [begin, begin + n]))
+        who, what, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+        least, start = np.full(n, -np.inf, np.float32), 0
+        while start < len(products):
+            live = np.flatnonzero(reach[begin : begin + n] * lengths[start] >= least)
+            if not len(live):
+                break
+            stop = min(len(products), start + min(max(start, LEAST_PRODUCTS), MOST_PRODUCTS))
+            scores = buyers[begin + live] @ products[start:stop].T
+            here = (owned[own] >= start) & (owned[own] < stop)
+            row = np.full(n, -1)
+            row[live] = np.arange(len(live))
+            rows = row[owners[own][here] - begin]
+            scores[rows[rows >= 0], owned[own][here][rows >= 0] - start] = -np.inf
+            hits = np.flatnonzero(scores > least[live, None])
+            if len(hits):
+                who = np.concatenate([who, live[hits // (stop - start)]])
+                what = np.concatenate([what, start + hits % (stop - start)])
+                score = np.concatenate([score, scores.reshape(-1)[hits]])
+                order = np.lexsort((-score, who))
+                who, what, score = who[order], what[order], score[order]
+                place = np.arange(len(who)) - np.searchsorted(who, who)
+                who, what, score, place = (column[place < k] for column in (who, what, score, place))
+                least[who[place == k - 1]] = score[place == k - 1]
+            start = stop
+        found.append((begin + who, what, score))
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
+
+
+def _unpacked(block: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The rows of a block and their factors."""
+    rows = pc.list_flatten(block["rows"]).combine_chunks()
+    return rows, pc.list_flatten(pc.struct_field(rows, "features")).to_numpy().reshape(len(rows), -1)
+
+
+def _score_blocks(k: int):
+    """The best k products of one block for each buyer of another."""
+
+    def run(buyers: pa.Table, products: pa.Table) -> pa.Table:
+        (people, tastes), (goods, factors) = _unpacked(buyers), _unpacked(products)
+        order = np.argsort(-np.linalg.norm(factors, axis=1), kind="stable")
+        numbers = pc.struct_field(goods, "id").to_numpy()
+        place = np.full(numbers.max() + 1, -1)
+        place[numbers[order]] = np.arange(len(order))
+        lists = pc.struct_field(people, "products")
+        owned = pc.list_flatten(lists).to_numpy()
+        owners = np.repeat(np.arange(len(people)), pc.list_value_length(lists).to_numpy())
+        inside = owned < len(place)
+        owners, owned = owners[inside], place[owned[inside]]
+        who, what, score = best_unbought(tastes, factors[order], (owners[owned >= 0], owned[owned >= 0]), k)
+        keys = pc.struct_field(people, "user_id").take(pa.array(who)), pc.struct_field(goods, "product_id").take(pa.array(order[what]))
+        return pa.table([*keys, pa.array(score)], names=["user_id", "product_id", "rating"])
+
+    return run
+
+
+def _scored(model: ALSModel, bought: DataFrame, k: int) -> DataFrame:
+    """(user_id, product_id, rating): each buyer's best k products, at least, among those they have not bought."""
+    people = bought.groupBy("buyer", "user_id").agg(F.collect_list("product").alias("products"))
+    buyers = model.userFactors.join(people.withColumnRenamed("buyer", "id"), "id")
+    goods = bought.select(F.col("product").alias("id"), "product_id").distinct()
+    products = model.itemFactors.join(goods, "id")
+    n_buyers, n_products = (1 + factors.count() // size for factors, size in ((model.userFactors, BUYER_BLOCK), (model.itemFactors, PRODUCT_BLOCK)))
+
+    def blocks(rows: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        """Rows packed into n blocks, each repeated for every block of the other side."""
+        packed = rows.groupBy((F.col("id") % n).alias(own)).agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+        repeated = packed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        return repeated.repartition(n_buyers * n_products, "buyers", "products").groupBy("buyers", "products")
+
+    left = blocks(buyers, "buyers", n_buyers, "products", n_products)
+    right = blocks(products, "products", n_products, "buyers", n_buyers)
+    return left.cogroup(right).applyInArrow(_score_blocks(k), "user_id long, product_id long, rating float")
 
 
 def _popular(bought: DataFrame, k: int) -> DataFrame:
@@ -98,13 +177,9 @@ def recommend(bought: DataFrame, k: int = K, seed: int = 42) -> DataFrame:
     with_product = bought.where("product IS NOT NULL")
     if with_product.isEmpty():
         return bought.sparkSession.createDataFrame([], RECOMMENDED)
-    scored = _scored(train(with_product, seed), with_product, k)
-    new = scored.join(with_product.select("buyer", "product"), ["buyer", "product"], "left_anti")
-    named = new.join(with_product.select("buyer", "user_id").distinct(), "buyer").join(
-        with_product.select("product", "product_id").distinct(), "product"
-    )
+    scored = _scored(train(with_product, seed), with_product, k + SPARE)
     score = F.round(F.col("rating").cast("double"), SCORE_DIGITS).alias("score")
-    rows = named.select("user_id", "product_id", score).unionByName(_popular(bought, k))
+    rows = scored.select("user_id", "product_id", score).unionByName(_popular(bought, k))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     ranked = rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "product_id", "score")
